@@ -9,7 +9,7 @@ from tidemark import oracles, runs
 from .compare import assert_same
 from .conftest import data_root, duck_over
 
-FOLDERS = ("sf0.01", "odd")
+FOLDERS = ("sf0.001", "odd")
 
 
 @pytest.fixture(scope="module", params=FOLDERS)
