@@ -56,7 +56,9 @@ def predecessor_pairs(replica: DataFrame, columns: Sequence[str], spec: Scd2Spec
     """
     k = list(spec.keys)
     vf = spec.valid_from
-    rows = replica.select(*[qcol(c) for c in k], qcol(vf), *[qcol(c) for c in columns]).distinct()
+    # Pairs are of distinct whole rows: de-duplicate first, then project, so
+    # two rows differing only outside ``columns`` still make two pairs.
+    rows = replica.distinct().select(*[qcol(c) for c in k], qcol(vf), *[qcol(c) for c in columns])
     starts = rows.select(*k, vf).distinct().withColumn("_prev", F.lag(vf).over(Window.partitionBy(*k).orderBy(vf)))
     cur = rows.join(starts, [*k, vf]).where(F.col("_prev").isNotNull())
     prev = rows.select(*k, F.col(vf).alias("_prev"), *[qcol(c).alias("p_" + c) for c in columns])

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -68,10 +68,8 @@ def update_current_table(
     kept = table.where(F.col(BUCKET).isin(hit)).join(ids.select(*k), k, "left_anti")
     fresh = current_rows(replica.join(ids.select(*k), k, "left_semi"), columns, spec=spec).withColumn(BUCKET, bucket_of(k, buckets))
     rows = kept.select(*columns, BUCKET).unionByName(fresh.select(*columns, BUCKET))
-    obs = Observation("current_buckets")
-    rows = rows.observe(obs, F.collect_set(BUCKET).alias("b"))
+    written = {r[0] for r in rows.select(BUCKET).distinct().collect()}
     write_table(rows, path, fmt, "overwrite", codec, [BUCKET], dynamic=True)
-    written = set(obs.get.get("b") or [])
     for b in hit:
         if b not in written:
             files.delete(spark, files.partition_path(path, [(BUCKET, b)]))

@@ -52,7 +52,8 @@ from tidemark.plans.progress import ProgressLog
 from tidemark.sources import files
 from tidemark.sources.layout import require_layout
 from tidemark.sources.scratch import new_dir
-from tidemark.sources.tables import DEFAULT_CODEC, read_table, write_replica, write_table
+from tidemark.sources import tables
+from tidemark.sources.tables import DEFAULT_CODEC, write_replica, write_table
 from tidemark.spec import DEFAULT_SPEC, Scd2Spec
 
 log = logging.getLogger(__name__)
@@ -76,8 +77,16 @@ class MergeReport:
     steps: list = field(default_factory=list)
 
 
-def replica_schema(spark: SparkSession, path: str, fmt: str, schema: StructType | None = None) -> StructType:
-    return schema if schema is not None else read_table(spark, path, fmt).schema
+def replica_schema(spark: SparkSession, path: str, fmt: str, schema: StructType | None = None,
+                   spec: Scd2Spec = DEFAULT_SPEC) -> StructType:
+    return schema if schema is not None else tables.replica_schema(spark, path, fmt, spec)
+
+
+def touched_target(spark: SparkSession, replica: str, fmt: str, schema: StructType, months, spec: Scd2Spec) -> DataFrame:
+    """The open partitions of the touched months, read by directory: a merge
+    lists and reads only what it rewrites, however many partitions the
+    replica has."""
+    return tables.read_partitions(spark, replica, fmt, schema, tables.open_partition_dirs(spark, replica, months, spec))
 
 
 def _partition_dir(path: str, month, spec: Scd2Spec) -> str:
@@ -92,7 +101,7 @@ def quarantine(increment: DataFrame, path: str, spec: Scd2Spec = DEFAULT_SPEC) -
 
 def _prepare(spark, replica, increment, fmt, schema, spec, quarantine_path):
     require_layout(spark, replica, spec)
-    schema = replica_schema(spark, replica, fmt, schema)
+    schema = replica_schema(spark, replica, fmt, schema, spec)
     require_columns(schema, increment.schema, spec)
     qpath = quarantine(increment, quarantine_path or new_dir(spark, "quarantine"), spec)
     valid = prepare_increment(valid_rows(increment, spec), schema, spec)
@@ -117,13 +126,16 @@ def merge_dynamic(
         months = collect_months(keys, spec)
         report.touched_months = months
         if months:
-            target = read_table(spark, replica, fmt, schema)
+            target = touched_target(spark, replica, fmt, schema, months, spec)
             survivors = surviving_open_rows(target, keys, months, spec)
             obs = Observation("survivor_months")
             observed = survivors.observe(obs, F.collect_set(spec.from_month).alias("months"))
             write_replica(observed, replica, fmt, "overwrite", codec, spec, dynamic=True)
-            kept = set(obs.get.get("months") or [])
-            report.emptied_months = [m for m in months if m not in kept]
+            kept = _observed_months(obs)
+            if kept is None:
+                report.emptied_months = _still_matched_months(spark, replica, fmt, schema, keys, months, spec)
+            else:
+                report.emptied_months = [m for m in months if m not in kept]
             for m in report.emptied_months:
                 files.delete(spark, _partition_dir(replica, m, spec))
         write_replica(valid, replica, fmt, "append", codec, spec)
@@ -133,6 +145,27 @@ def merge_dynamic(
     return report
 
 
+def _observed_months(obs: Observation) -> set | None:
+    """Months seen by the survivors write, or None when the write produced
+    no metrics (an empty input may be planned without the observing step)."""
+    try:
+        got = obs.get
+    except Exception:
+        return None
+    if not got or "months" not in got:
+        return None
+    return set(got["months"] or [])
+
+
+def _still_matched_months(spark, replica, fmt, schema, keys, months, spec) -> list:
+    """After the survivors write: a touched partition that still holds a row
+    matched by a closing key was not overwritten, so it had no survivor."""
+    target = touched_target(spark, replica, fmt, schema, months, spec)
+    k = keys.select(*spec.version_key)
+    hit = target.select(*spec.version_key, spec.from_month).join(k, spec.version_key, "left_semi")
+    return [r[0] for r in hit.select(spec.from_month).distinct().orderBy(spec.from_month).collect()]
+
+
 def default_merge_id(increment: DataFrame) -> str:
     """A merge id derived from the increment's input files, so that a
     restart of the same merge finds its progress log."""
@@ -193,7 +226,7 @@ def merge_staged(
         keys = closing_keys(valid, spec).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             months = collect_months(keys, spec)
-            target = read_table(spark, replica, fmt, schema)
+            target = touched_target(spark, replica, fmt, schema, months, spec)
             rows = union_versions(surviving_open_rows(target, keys, months, spec), valid) if months else valid
             write_replica(rows, stage, fmt, "overwrite", codec, spec)
         finally:

@@ -62,25 +62,36 @@ class DataFile:
     size: int
 
 
+def inventory(spark: SparkSession, path: str):
+    """DataFrame of every visible file below ``path``: ``path`` and
+    ``length``.  A parallel Spark listing over the ``binaryFile`` source with
+    the contents never read; hidden files and directories are skipped as in
+    any table read."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path", "length")
+
+
 def data_files(spark: SparkSession, path: str) -> list[DataFile]:
     """Every visible data file below ``path`` with its directory relative to
-    ``path`` (the partition) and its size.  Hidden files and directories
-    (``_SUCCESS``, ``_temporary``, ``.crc`` ...) are skipped."""
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
+    ``path`` (the partition) and its size.
+
+    The inventory is a Spark job over the ``binaryFile`` source with only
+    path and length selected, so file contents are never read and the listing
+    runs in parallel; hidden files and directories (``_SUCCESS``,
+    ``_temporary``, ``.crc`` ...) are skipped as in any table read.
+    """
+    if not exists(spark, path):
         return []
-    root = fs.makeQualified(p).toString().rstrip("/")
-    out: list[DataFile] = []
-    it = fs.listFiles(p, True)
-    while it.hasNext():
-        st = it.next()
-        full = st.getPath().toString()
-        rel = full[len(root) + 1 :] if full.startswith(root + "/") else full
+    root = qualify(spark, path)
+    rows = inventory(spark, path).collect()
+    out = []
+    for r in rows:
+        full = r[0]
+        rel = full[len(root) + 1 :] if full.startswith(root + "/") else full.rsplit("/", 1)[-1]
         parts = rel.split("/")
         if any(_hidden(x) for x in parts):
             continue
-        out.append(DataFile(full, "/".join(parts[:-1]), int(st.getLen())))
-    return out
+        out.append(DataFile(full, "/".join(parts[:-1]), int(r[1])))
+    return sorted(out, key=lambda f: f.path)
 
 
 def partition_path(root: str, values: list[tuple[str, object]]) -> str:

@@ -8,6 +8,7 @@ rows of the other, so the layout is checked before any merge writes.
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.sources import files
 from tidemark.spec import DEFAULT_SPEC, Scd2Spec
@@ -20,25 +21,24 @@ class LayoutError(ValueError):
 def detect_layout(spark: SparkSession, path: str, depth: int = 2) -> str:
     """Partition column names in nesting order joined by ``/``, ``mixed``
     when directories disagree, or an empty string for an unpartitioned or
-    empty directory.  Lists directories only, ``depth`` levels deep."""
-    layouts: set[str] = set()
-
-    def walk(rel: str, names: list[str], level: int) -> None:
-        subdirs = [d for d in files.list_dirs(spark, f"{path}/{rel}" if rel else path) if "=" in d]
-        if not subdirs or level == depth:
-            layouts.add("/".join(names))
-            return
-        cols = {d.split("=", 1)[0] for d in subdirs}
-        if len(cols) > 1:
-            layouts.add("mixed")
-            return
-        for d in subdirs:
-            walk(f"{rel}/{d}" if rel else d, names + [d.split("=", 1)[0]], level + 1)
-
-    walk("", [], 0)
-    if len(layouts) == 1:
-        return layouts.pop()
-    return "mixed" if layouts else ""
+    empty directory.
+
+    The directory of every data file is reduced, in Spark, to its chain of
+    column names (at most ``depth`` levels); only the distinct chains -- one
+    per layout -- reach the driver."""
+    if not files.exists(spark, path):
+        return ""
+    root = files.qualify(spark, path)
+    inv = files.inventory(spark, path)
+    rel = F.split(F.substring(F.col("path"), len(root) + 2, 1 << 30), "/")
+    dirs = F.slice(rel, 1, F.size(rel) - 1)
+    keys = F.transform(F.filter(dirs, lambda d: d.contains("=")), lambda d: F.split(d, "=", 2)[0])
+    chains = [r[0] for r in inv.select(F.array_join(F.slice(keys, 1, depth), "/").alias("c")).distinct().collect()]
+    if not chains:
+        return ""
+    if len(chains) > 1:
+        return "mixed"
+    return chains[0]
 
 
 def layout_report(spark: SparkSession, path: str, spec: Scd2Spec = DEFAULT_SPEC) -> tuple[str, bool]:

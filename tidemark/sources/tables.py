@@ -13,7 +13,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
+
+from tidemark.sources import files
 
 from tidemark.functions import qcol
 from tidemark.spec import DEFAULT_SPEC, Scd2Spec
@@ -88,3 +90,34 @@ def write_replica(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "a
 def read_replica(spark: SparkSession, path: str, fmt: str, schema: StructType) -> DataFrame:
     """Read a replica with its full schema (month columns as dates)."""
     return read_table(spark, path, fmt, schema)
+
+
+def replica_schema(spark: SparkSession, path: str, fmt: str, spec: Scd2Spec = DEFAULT_SPEC) -> StructType:
+    """Schema of a replica without listing all of it: the data columns from
+    the footer of one partition's files, then both month columns as dates."""
+    leaf = path.rstrip("/")
+    for _ in spec.partition_columns:
+        subdirs = [d for d in files.list_dirs(spark, leaf) if "=" in d]
+        if not subdirs:
+            raise FileNotFoundError(f"replica {path} holds no partition")
+        leaf = f"{leaf}/{subdirs[0]}"
+    data = spark.read.format(check_format(fmt)).load(leaf).schema
+    fields = [f for f in data.fields if f.name not in spec.month_columns]
+    return StructType(fields + [StructField(c, DateType()) for c in spec.month_columns])
+
+
+def open_partition_dirs(spark: SparkSession, path: str, months: Sequence, spec: Scd2Spec = DEFAULT_SPEC) -> list[str]:
+    """Existing open partition directories for the given start months."""
+    open_root = files.partition_path(path, [(spec.to_month, spec.open_end)])
+    wanted = {f"{spec.from_month}={m}" for m in months}
+    return [f"{open_root}/{d}" for d in files.list_dirs(spark, open_root) if d in wanted]
+
+
+def read_partitions(spark: SparkSession, path: str, fmt: str, schema: StructType, dirs: Sequence[str]) -> DataFrame:
+    """Read only the given partition directories of a table rooted at
+    ``path``: only they are listed, and partition values still come from the
+    directory names.  No directory gives an empty frame with the schema."""
+    if not dirs:
+        return spark.createDataFrame([], schema)
+    df = spark.read.format(check_format(fmt)).schema(schema).option("basePath", path).load(list(dirs))
+    return df.select(*[qcol(f.name) for f in schema.fields])
