@@ -40,8 +40,7 @@ def collect_months(keys: DataFrame, spec: Scd2Spec = DEFAULT_SPEC) -> list:
     The list is bounded by the number of months in the calendar, not by the
     data, and turns into a partition filter on the replica scan.
     """
-    rows = keys.select(spec.from_month).distinct().orderBy(spec.from_month).collect()
-    return [r[0] for r in rows]
+    return sorted(r[0] for r in keys.select(spec.from_month).distinct().collect())
 
 
 def open_rows(target: DataFrame, spec: Scd2Spec = DEFAULT_SPEC) -> DataFrame:

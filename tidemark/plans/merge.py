@@ -13,9 +13,9 @@ Both strategies start alike:
 They differ in how they write:
 
 * ``dynamic`` (default): dynamically overwrite the touched partitions that
-  still have survivors, delete the touched partitions left without any, then
-  append the increment.  The survivor months are observed during the write,
-  so finding the emptied partitions costs no extra pass.
+  still have survivors, delete the touched partitions left without any (found
+  by a key-only read of the touched partitions after the overwrite), then
+  append the increment.
 * ``staged``: write survivors plus increment to a fresh stage, delete every
   touched open partition, move the stage's files into the replica, remove
   the stage.  Progress is logged after each step, so a stopped merge can be
@@ -36,7 +36,7 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -128,14 +128,8 @@ def merge_dynamic(
         if months:
             target = touched_target(spark, replica, fmt, schema, months, spec)
             survivors = surviving_open_rows(target, keys, months, spec)
-            obs = Observation("survivor_months")
-            observed = survivors.observe(obs, F.collect_set(spec.from_month).alias("months"))
-            write_replica(observed, replica, fmt, "overwrite", codec, spec, dynamic=True)
-            kept = _observed_months(obs)
-            if kept is None:
-                report.emptied_months = _still_matched_months(spark, replica, fmt, schema, keys, months, spec)
-            else:
-                report.emptied_months = [m for m in months if m not in kept]
+            write_replica(survivors, replica, fmt, "overwrite", codec, spec, dynamic=True)
+            report.emptied_months = _still_matched_months(spark, replica, fmt, schema, keys, months, spec)
             for m in report.emptied_months:
                 files.delete(spark, _partition_dir(replica, m, spec))
         write_replica(valid, replica, fmt, "append", codec, spec)
@@ -145,21 +139,14 @@ def merge_dynamic(
     return report
 
 
-def _observed_months(obs: Observation) -> set | None:
-    """Months seen by the survivors write, or None when the write produced
-    no metrics (an empty input may be planned without the observing step)."""
-    try:
-        got = obs.get
-    except Exception:
-        return None
-    if not got or "months" not in got:
-        return None
-    return set(got["months"] or [])
-
-
 def _still_matched_months(spark, replica, fmt, schema, keys, months, spec) -> list:
-    """After the survivors write: a touched partition that still holds a row
-    matched by a closing key was not overwritten, so it had no survivor."""
+    """Touched months whose open partition had no survivor.
+
+    Run after the survivors' dynamic overwrite and before the append: an
+    overwritten partition holds survivors only, so a touched partition that
+    still holds a row matched by a closing key was not overwritten -- it had
+    no survivor and keeps stale rows.  Reads only the key columns of the
+    touched partitions."""
     target = touched_target(spark, replica, fmt, schema, months, spec)
     k = keys.select(*spec.version_key)
     hit = target.select(*spec.version_key, spec.from_month).join(k, spec.version_key, "left_semi")

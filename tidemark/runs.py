@@ -246,12 +246,20 @@ def snapshot_merge(spark: SparkSession, folder: str) -> DataFrame:
     return _read_replica(spark, folder, path)
 
 
+def _landing(spark, folder, name):
+    """Where a stream of the table's files lands: the table's own directory,
+    or the folder filtered to the table's single file."""
+    p = table_path(folder, name)
+    return (p, None) if files.is_dir(spark, p) else (folder, f"{name}.parquet")
+
+
 def streaming_increment_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the first increment into the base replica, one load at a time."""
     path = _load_replica(spark, folder)
     schema = table(spark, folder, INCR).schema
+    landing, glob = _landing(spark, folder, INCR)
     q = streams.start_increment_merge(
-        spark, folder, schema, path, new_dir(spark, "merge-checkpoint"), "parquet", file_glob=f"{INCR}.parquet"
+        spark, landing, schema, path, new_dir(spark, "merge-checkpoint"), "parquet", file_glob=glob
     )
     q.awaitTermination()
     return _read_replica(spark, folder, path)
@@ -261,8 +269,8 @@ def load_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Per-load statistics of the first increment read as a stream."""
     schema = table(spark, folder, INCR).schema
     sink = new_dir(spark, "load-facts")
-    q = streams.start_load_monitor(spark, folder, schema, sink, new_dir(spark, "monitor-checkpoint"),
-                                   file_glob=f"{INCR}.parquet")
+    landing, glob = _landing(spark, folder, INCR)
+    q = streams.start_load_monitor(spark, landing, schema, sink, new_dir(spark, "monitor-checkpoint"), file_glob=glob)
     q.awaitTermination()
     return streams.load_statistics(spark.read.parquet(sink), SPEC)
 

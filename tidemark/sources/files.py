@@ -27,6 +27,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def delete(spark: SparkSession, path: str) -> bool:
     """Delete a path recursively; returns whether it existed."""
     fs, p = _fs(spark, path)
