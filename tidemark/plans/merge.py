@@ -14,8 +14,7 @@ They differ in how they write:
 
 * ``dynamic`` (default): dynamically overwrite the touched partitions that
   still have survivors, delete the touched partitions left without any (found
-  by a key-only read of the touched partitions after the overwrite), then
-  append the increment.
+  by a key-only anti join before the overwrite), then append the increment.
 * ``staged``: write survivors plus increment to a fresh stage, delete every
   touched open partition, move the stage's files into the replica, remove
   the stage.  Progress is logged after each step, so a stopped merge can be
@@ -128,8 +127,9 @@ def merge_dynamic(
         if months:
             target = touched_target(spark, replica, fmt, schema, months, spec)
             survivors = surviving_open_rows(target, keys, months, spec)
+            kept = _survivor_months(target, keys, spec)
             write_replica(survivors, replica, fmt, "overwrite", codec, spec, dynamic=True)
-            report.emptied_months = _still_matched_months(spark, replica, fmt, schema, keys, months, spec)
+            report.emptied_months = [m for m in months if m not in kept]
             for m in report.emptied_months:
                 files.delete(spark, _partition_dir(replica, m, spec))
         write_replica(valid, replica, fmt, "append", codec, spec)
@@ -139,18 +139,15 @@ def merge_dynamic(
     return report
 
 
-def _still_matched_months(spark, replica, fmt, schema, keys, months, spec) -> list:
-    """Touched months whose open partition had no survivor.
-
-    Run after the survivors' dynamic overwrite and before the append: an
-    overwritten partition holds survivors only, so a touched partition that
-    still holds a row matched by a closing key was not overwritten -- it had
-    no survivor and keeps stale rows.  Reads only the key columns of the
-    touched partitions."""
-    target = touched_target(spark, replica, fmt, schema, months, spec)
+def _survivor_months(target: DataFrame, keys: DataFrame, spec: Scd2Spec) -> set:
+    """Touched months that keep at least one open row, from the key columns
+    of the touched partitions.  Computed on the same frame the survivors are
+    written from, before the write, so its file listing is reused; the
+    touched months missing here lose every row and are deleted after the
+    overwrite (which cannot remove them)."""
     k = keys.select(*spec.version_key)
-    hit = target.select(*spec.version_key, spec.from_month).join(k, spec.version_key, "left_semi")
-    return [r[0] for r in hit.select(spec.from_month).distinct().orderBy(spec.from_month).collect()]
+    narrow = target.select(*spec.version_key, spec.from_month)
+    return {r[0] for r in narrow.join(k, spec.version_key, "left_anti").select(spec.from_month).distinct().collect()}
 
 
 def default_merge_id(increment: DataFrame) -> str:

@@ -52,6 +52,13 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(s, d))
 
 
+def glob_count(spark: SparkSession, pattern: str) -> int:
+    """Number of paths matching a glob pattern (one listing, one count)."""
+    fs, p = _fs(spark, pattern)
+    st = fs.globStatus(p)
+    return 0 if st is None else len(st)
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the visible sub-directories of ``path`` (empty if absent)."""
     fs, p = _fs(spark, path)

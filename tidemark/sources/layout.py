@@ -41,7 +41,25 @@ def detect_layout(spark: SparkSession, path: str, depth: int = 2) -> str:
     return chains[0]
 
 
+def has_layout(spark: SparkSession, path: str, columns: list[str]) -> bool:
+    """True when every visible entry at each level below ``path`` is a
+    ``column=value`` directory of the expected column, checked by counting
+    glob matches per level (no per-entry listing)."""
+    root = path.rstrip("/")
+    prefix = root
+    for c in columns:
+        everything = files.glob_count(spark, prefix + "/*")
+        hidden = files.glob_count(spark, prefix + "/[_.]*")
+        expected = files.glob_count(spark, prefix + f"/{c}=*")
+        if expected == 0 or expected != everything - hidden:
+            return False
+        prefix = prefix + f"/{c}=*"
+    return True
+
+
 def layout_report(spark: SparkSession, path: str, spec: Scd2Spec = DEFAULT_SPEC) -> tuple[str, bool]:
+    if has_layout(spark, path, spec.partition_columns):
+        return spec.layout, True
     layout = detect_layout(spark, path, depth=len(spec.partition_columns))
     return layout, layout == spec.layout
 
