@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import changed_columns, differs, is_open, month_end, qcol, same
@@ -50,19 +50,31 @@ def predecessor_pairs(replica: DataFrame, columns: Sequence[str], spec: Scd2Spec
     """Pairs (p, r) of distinct rows of one entity where p starts on the
     greatest start date below r's.
 
-    The previous start date is found with a window over the entity's
-    distinct start dates; the pair is then an equi-join on (entity, previous
-    start).  Columns of r keep their names, those of p are prefixed ``p_``.
+    The distinct rows of each (entity, start) are gathered with
+    ``collect_set`` -- partial aggregation drops exact copies before the
+    shuffle -- and a ``lag`` window over the entity's starts hands each group
+    the group before it; exploding both gives the pairs.  The input is
+    computed once.  Columns of r keep their names, those of p are prefixed
+    ``p_``.
     """
     k = list(spec.keys)
     vf = spec.valid_from
-    # Pairs are of distinct whole rows: de-duplicate first, then project, so
-    # two rows differing only outside ``columns`` still make two pairs.
-    rows = replica.distinct().select(*[qcol(c) for c in k], qcol(vf), *[qcol(c) for c in columns])
-    starts = rows.select(*k, vf).distinct().withColumn("_prev", F.lag(vf).over(Window.partitionBy(*k).orderBy(vf)))
-    cur = rows.join(starts, [*k, vf]).where(F.col("_prev").isNotNull())
-    prev = rows.select(*k, F.col(vf).alias("_prev"), *[qcol(c).alias("p_" + c) for c in columns])
-    return cur.join(prev, [*k, "_prev"]).withColumnRenamed("_prev", "prev_" + vf)
+    cols = replica.columns
+    groups = replica.groupBy(*[qcol(c) for c in k], qcol(vf)).agg(
+        F.collect_set(F.struct(*[qcol(c) for c in cols])).alias("_rows")
+    )
+    w = Window.partitionBy(*k).orderBy(vf)
+    linked = groups.withColumn("_prev_rows", F.lag("_rows").over(w)).where(F.col("_prev_rows").isNotNull())
+    pairs = linked.select(*k, F.explode("_rows").alias("_r"), "_prev_rows").select(
+        *k, "_r", F.explode("_prev_rows").alias("_p")
+    )
+    return pairs.select(
+        *k,
+        F.col("_p")[vf].alias("prev_" + vf),
+        F.col("_r")[vf].alias(vf),
+        *[F.col("_r")[c].alias(c) for c in columns],
+        *[F.col("_p")[c].alias("p_" + c) for c in columns],
+    )
 
 
 def version_changes(replica: DataFrame, columns: Sequence[str] = CHANGE_COLUMNS, spec: Scd2Spec = DEFAULT_SPEC) -> DataFrame:
