@@ -204,10 +204,12 @@ def classify_rows(increment: DataFrame, base: DataFrame, spec: Scd2Spec = DEFAUL
         .groupBy(*keys, vf)
         .agg(F.count(F.lit(1)).alias("_pred"))
     )
+    # The two joins on (key, start) share one partitioning; the join on the
+    # key alone comes last.
     j = (
         flagged.join(open_base, spec.version_key, "left")
-        .join(base_ids, keys, "left")
         .join(ends, [*keys, vf], "left")
+        .join(base_ids, keys, "left")
     )
     valid = F.col(REASON_COLUMN).isNull()
     closed = F.col("_closed")

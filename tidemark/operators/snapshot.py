@@ -20,12 +20,19 @@ from tidemark.spec import DEFAULT_SPEC, Scd2Spec
 
 
 def _single(df: DataFrame, keys: list[str], value_cols: list[str], tag: str) -> DataFrame:
-    """Per key over distinct rows: the number of different rows and, when
-    there is exactly one, the row itself as a struct."""
-    d = df.select(*[qcol(c) for c in keys], *[qcol(c) for c in value_cols]).distinct()
-    return d.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias(f"_{tag}_n"),
-        F.first(F.struct(*[qcol(c) for c in value_cols])).alias(f"_{tag}"),
+    """Per key: ``_{tag}_n`` is 1 when all its rows are equal and 2 when they
+    differ, and ``_{tag}`` the row as a struct.
+
+    The smallest and largest row of each key (struct ordering, nulls
+    included) are equal exactly when the key has one distinct row, so one
+    aggregation with bounded state per key decides it; partial aggregation
+    collapses repeats before the shuffle."""
+    row = F.struct(*[qcol(c) for c in value_cols])
+    g = df.groupBy(*[qcol(c) for c in keys]).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+    return g.select(
+        *keys,
+        F.when(F.col("_lo").eqNullSafe(F.col("_hi")), F.lit(1)).otherwise(F.lit(2)).alias(f"_{tag}_n"),
+        F.col("_lo").alias(f"_{tag}"),
     )
 
 
@@ -46,7 +53,8 @@ def compare_snapshot(
 
 
 def ambiguous_keys(compared: DataFrame, spec: Scd2Spec = DEFAULT_SPEC) -> DataFrame:
-    """Keys skipped because the current rows or the source rows disagree."""
+    """Keys skipped because the current rows or the source rows disagree
+    (``current_rows``/``source_rows``: 0 absent, 1 one distinct row, 2 several)."""
     return compared.where((F.col("_cur_n") > 1) | (F.col("_src_n") > 1)).select(
         *spec.keys,
         F.coalesce(F.col("_cur_n"), F.lit(0)).alias("current_rows"),
