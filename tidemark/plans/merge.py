@@ -273,7 +273,7 @@ def last_merge_id(spark: SparkSession, replica: str) -> str | None:
         plog = ProgressLog(spark, f"{replica}/{STATE_DIR}/{mid}")
         steps = plog.steps()
         if steps and steps[-1][1] == "done":
-            stamp = files.modification_time(spark, f"{plog.path}/{steps[-1][0]:04d}-done")
+            stamp = plog.finished_at()
             if best is None or stamp > best[0]:
                 best = (stamp, mid)
     return best[1] if best else None

@@ -1,9 +1,9 @@
 """A durable, append-only record of the steps a job has finished.
 
-Each finished step is written as its own small JSON table; a step counts as
-done only once Spark's commit marker (``_SUCCESS``) is in place, so a job
-that stops while recording a step simply redoes it.  The log lives in a
-hidden directory (leading underscore) that table reads skip.
+Each finished step is one small JSON file, written under a temporary hidden
+name and then renamed into place, so a step is either recorded whole or not
+at all; a job that stops while recording a step simply redoes it.  The log
+lives in a hidden directory (leading underscore) that table reads skip.
 """
 
 from __future__ import annotations
@@ -20,14 +20,15 @@ class ProgressLog:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _dir(self, n: int, step: str) -> str:
-        return f"{self.path}/{n:04d}-{step}"
+    def _file(self, n: int, step: str) -> str:
+        return f"{self.path}/{n:04d}-{step}.json"
 
     def steps(self) -> list[tuple[int, str]]:
         out = []
-        for name in files.list_dirs(self.spark, self.path):
-            n, _, step = name.partition("-")
-            if n.isdigit() and files.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+        for name in files.list_files(self.spark, self.path):
+            stem, _, ext = name.rpartition(".")
+            n, _, step = stem.partition("-")
+            if ext == "json" and n.isdigit():
                 out.append((int(n), step))
         return sorted(out)
 
@@ -37,11 +38,18 @@ class ProgressLog:
     def record(self, step: str, **info) -> None:
         n = (max((k for k, _ in self.steps()), default=0)) + 1
         payload = json.dumps({"step": step, **info}, default=str)
-        self.spark.createDataFrame([(payload,)], "info string").coalesce(1).write.mode("overwrite").text(self._dir(n, step))
+        files.write_text_atomically(self.spark, self._file(n, step), payload)
 
     def info(self, step: str) -> dict:
         for n, s in reversed(self.steps()):
             if s == step:
-                rows = self.spark.read.text(self._dir(n, s)).collect()
-                return json.loads(rows[0][0])
+                return json.loads(files.read_text(self.spark, self._file(n, s)))
         raise KeyError(step)
+
+    def finished_at(self) -> int:
+        """Modification time of the last recorded step (0 when empty)."""
+        steps = self.steps()
+        if not steps:
+            return 0
+        n, s = steps[-1]
+        return files.modification_time(self.spark, self._file(n, s))

@@ -59,6 +59,39 @@ def glob_count(spark: SparkSession, pattern: str) -> int:
     return 0 if st is None else len(st)
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the visible plain files directly under ``path``."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile() and not _hidden(s.getPath().getName()))
+
+
+def write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file: first under a hidden temporary name in the
+    same directory, then renamed into place."""
+    fs, p = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    tmp = jvm.org.apache.hadoop.fs.Path(p.getParent(), "." + p.getName() + ".tmp")
+    fs.mkdirs(p.getParent())
+    out = fs.create(tmp, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if not fs.rename(tmp, p):
+        raise OSError(f"could not move {tmp} to {path}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return str(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the visible sub-directories of ``path`` (empty if absent)."""
     fs, p = _fs(spark, path)
