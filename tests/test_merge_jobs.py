@@ -123,9 +123,10 @@ def test_invalid_rows_are_quarantined(spark, replica, scratch):
            (1, 2, "x", D(2024, 1, 20), None), (1, 2, "x", D(2024, 1, 20), D(5999, 12, 15))]
     rows = incr_rows() + bad
     q = f"{scratch}/q-{uuid.uuid4().hex}"
-    merge_dynamic(spark, path, spark.createDataFrame(rows, INCR_SCHEMA), fmt, quarantine_path=q)
+    report = merge_dynamic(spark, path, spark.createDataFrame(rows, INCR_SCHEMA), fmt, quarantine_path=q)
     assert rows_of(read(spark, path, fmt)) == expected(base_rows(), rows)
-    reasons = sorted(r.reason for r in spark.read.parquet(q).collect())
+    assert report.quarantine.startswith(q + "/")
+    reasons = sorted(r.reason for r in spark.read.parquet(report.quarantine).collect())
     assert reasons == ["null_eff_from_dt", "null_eff_to_dt", "null_id", "sentinel_month_end"]
 
 

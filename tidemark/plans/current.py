@@ -38,7 +38,7 @@ def refresh_current_table(replica: DataFrame, path: str, columns: Sequence[str],
 def create_current_table(replica: DataFrame, path: str, columns: Sequence[str], buckets: int = 16,
                          fmt: str = "parquet", codec: str = DEFAULT_CODEC, spec: Scd2Spec = DEFAULT_SPEC) -> str:
     rows = current_rows(replica, columns, spec=spec).withColumn(BUCKET, bucket_of(spec.keys, buckets))
-    write_table(rows, path, fmt, "overwrite", codec, [BUCKET])
+    write_table(rows, path, fmt, "errorifexists", codec, [BUCKET])
     return path
 
 

@@ -48,8 +48,9 @@ def initial_load(
 
 def write_compressed(df: DataFrame, destination: str, fmt: str = "parquet", codec: str = DEFAULT_CODEC,
                      spec: Scd2Spec = DEFAULT_SPEC) -> str:
-    """Write rows as a replica with the chosen file format and codec."""
-    write_replica(df, destination, check_format(fmt), "overwrite", codec, spec)
+    """Write rows as a new replica (the destination must not exist) with the
+    chosen file format and codec."""
+    write_replica(df, destination, check_format(fmt), "errorifexists", codec, spec)
     return destination
 
 
@@ -59,7 +60,7 @@ def convert_replica(spark: SparkSession, source: str, destination: str, source_f
     source replica is only read."""
     _refuse_same(spark, source, destination)
     df = read_table(spark, source, source_fmt)
-    write_replica(df, destination, check_format(fmt), "overwrite", codec, spec)
+    write_replica(df, destination, check_format(fmt), "errorifexists", codec, spec)
     return destination
 
 
@@ -84,7 +85,7 @@ def format_codec_study(spark: SparkSession, df: DataFrame, root: str, formats=("
         for codec in codecs:
             path = f"{root}/{fmt}-{codec}"
             t0 = time.perf_counter()
-            write_compressed(df, path, fmt, codec, spec)
+            write_replica(df, path, fmt, "errorifexists", codec, spec)
             seconds = time.perf_counter() - t0
             rows = read_table(spark, path, fmt).count()
             data = files.data_files(spark, path)

@@ -49,7 +49,7 @@ from tidemark.operators.merge import collect_months, surviving_open_rows, union_
 from tidemark.plans.progress import ProgressLog
 from tidemark.sources import files
 from tidemark.sources.layout import require_layout
-from tidemark.sources.scratch import new_dir
+from tidemark.sources.scratch import new_dir, unique_child
 from tidemark.sources import tables
 from tidemark.sources.tables import DEFAULT_CODEC, write_replica, write_table
 from tidemark.spec import DEFAULT_SPEC, Scd2Spec
@@ -92,8 +92,9 @@ def _partition_dir(path: str, month, spec: Scd2Spec) -> str:
 
 
 def quarantine(increment: DataFrame, path: str, spec: Scd2Spec = DEFAULT_SPEC) -> str:
-    """Write the increment's invalid rows, with their reason, to ``path``."""
-    write_table(invalid_rows(increment, spec), path, "parquet", "overwrite", DEFAULT_CODEC, cluster=False)
+    """Write the increment's invalid rows, with their reason, to the new
+    location ``path`` (an existing one is an error, never replaced)."""
+    write_table(invalid_rows(increment, spec), path, "parquet", "errorifexists", DEFAULT_CODEC, cluster=False)
     return path
 
 
@@ -101,7 +102,8 @@ def _prepare(spark, replica, increment, fmt, schema, spec, quarantine_path):
     require_layout(spark, replica, spec)
     schema = replica_schema(spark, replica, fmt, schema, spec)
     require_columns(schema, increment.schema, spec)
-    qpath = quarantine(increment, quarantine_path or new_dir(spark, "quarantine"), spec)
+    qdir = unique_child(quarantine_path, "quarantine") if quarantine_path else new_dir(spark, "quarantine")
+    qpath = quarantine(increment, qdir, spec)
     valid = prepare_increment(valid_rows(increment, spec), schema, spec)
     return schema, valid, qpath
 
@@ -187,6 +189,8 @@ def merge_staged(
     moved aside instead of deleted, so :func:`undo_merge` can restore them.
     """
     merge_id = merge_id or default_merge_id(increment)
+    # Without an explicit id, a finished merge of the same files would be
+    # skipped; an explicit id is what makes a call a restart.
     plog = ProgressLog(spark, f"{replica}/{STATE_DIR}/{merge_id}")
     done = plog.done()
     report = MergeReport(replica, "staged", merge_id=merge_id)
@@ -199,11 +203,10 @@ def merge_staged(
             raise MergeStopped(step)
 
     if "staged" not in done:
-        if "started" in done:
-            # A previous attempt stopped while staging: its partial stage is ours.
-            files.delete(spark, plog.info("started")["stage"])
+        # A previous attempt that stopped while staging leaves a partial stage
+        # behind; it is abandoned, and this attempt stages afresh.
         schema, valid, qpath = _prepare(spark, replica, increment, fmt, schema, spec, quarantine_path)
-        stage = stage_path or new_dir(spark, "stage")
+        stage = unique_child(stage_path, "stage") if stage_path else new_dir(spark, "stage")
         plog.record("started", stage=stage, quarantine=qpath, schema=schema.json())
         stop("started")
         keys = closing_keys(valid, spec).persist(StorageLevel.MEMORY_AND_DISK)
@@ -211,14 +214,15 @@ def merge_staged(
             months = collect_months(keys, spec)
             target = touched_target(spark, replica, fmt, schema, months, spec)
             rows = union_versions(surviving_open_rows(target, keys, months, spec), valid) if months else valid
-            write_replica(rows, stage, fmt, "overwrite", codec, spec)
+            write_replica(rows, stage, fmt, "errorifexists", codec, spec)
         finally:
             keys.unpersist()
-        plog.record("staged", months=[str(m) for m in months])
+        plog.record("staged", stage=stage, months=[str(m) for m in months])
         stop("staged")
     started = plog.info("started")
-    stage = started["stage"]
-    months = plog.info("staged")["months"]
+    staged = plog.info("staged")
+    stage = staged["stage"]
+    months = staged["months"]
     report.stage, report.quarantine, report.touched_months = stage, started["quarantine"], months
     undo_dir = f"{replica}/{STATE_DIR}/{merge_id}/undo"
 

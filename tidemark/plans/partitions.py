@@ -31,7 +31,7 @@ def replace_partitions(
     in the named partitions.
     """
     stage = new_dir(spark, "replace-stage")
-    write_replica(rows, stage, fmt, "overwrite", codec, spec)
+    write_replica(rows, stage, fmt, "errorifexists", codec, spec)
     dropped = []
     for to_m, from_m in partitions:
         d = files.partition_path(replica, [(spec.to_month, to_m), (spec.from_month, from_m)])

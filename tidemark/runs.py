@@ -236,10 +236,10 @@ def snapshot_merge(spark: SparkSession, folder: str) -> DataFrame:
     day = source.agg(F.max("snapshot_dt")).first()[0]
     derived = snapshot.increment_from_snapshot(base, source, day, spec=SPEC)
     stage_dir = new_dir(spark, "derived-increment")
-    derived.write.mode("overwrite").parquet(stage_dir)
+    derived.write.mode("errorifexists").parquet(stage_dir)
     skipped = snapshot.ambiguous_keys(snapshot.compare_snapshot(
         base.where(qcol(SPEC.valid_to) == F.lit(SPEC.open_end)), source), SPEC)
-    skipped.write.mode("overwrite").parquet(new_dir(spark, "ambiguous-ids"))
+    skipped.write.mode("errorifexists").parquet(new_dir(spark, "ambiguous-ids"))
     path = _load_replica(spark, folder)
     merge_dynamic(spark, path, spark.read.schema(derived.schema).parquet(stage_dir), "parquet")
     return _read_replica(spark, folder, path)

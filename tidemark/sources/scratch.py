@@ -28,4 +28,10 @@ def scratch_root(spark: SparkSession) -> str:
 
 def new_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique path under the scratch root (not created)."""
-    return f"{scratch_root(spark)}/tidemark/{label}-{uuid.uuid4().hex[:12]}"
+    return unique_child(f"{scratch_root(spark)}/tidemark", label)
+
+
+def unique_child(parent: str, label: str) -> str:
+    """A fresh, unique path below ``parent`` (not created).  Jobs given a
+    location by their caller write below it, never over it."""
+    return f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"

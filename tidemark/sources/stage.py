@@ -30,7 +30,7 @@ class Stage:
         self.partition_cols = partition_cols
         if files.exists(spark, self.path):
             raise FileExistsError(f"stage path {self.path} already exists")
-        write_table(df, self.path, fmt, "overwrite", codec, partition_cols, dynamic=False)
+        write_table(df, self.path, fmt, "errorifexists", codec, partition_cols, dynamic=False)
 
     def read(self) -> DataFrame:
         """The staged rows, read with the schema they were written with."""
