@@ -19,10 +19,8 @@ def scratch_root(spark: SparkSession) -> str:
     if root:
         return str(root).rstrip("/")
     if spark.sparkContext.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="tidemark-")
-        spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
-        return root
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
+        return str(spark.sparkContext.getCheckpointDir()).rstrip("/")
     raise RuntimeError("set spark.checkpoint.dir to a shared directory for staging tables")
 
 
