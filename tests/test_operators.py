@@ -150,3 +150,24 @@ def test_current_rows_prefer_latest_start_then_update(spark):
     ).withColumn("eff_to_month", F.last_day("eff_to_dt"))
     got = [tuple(r) for r in history.current_rows(df, ["id", "val", "updated_at", "eff_from_dt"]).select("id", "val").collect()]
     assert got == [(1, "newer")]
+
+
+def test_written_merges_equal_the_rule_on_random_increments(spark, scratch):
+    import uuid
+
+    from tidemark.plans.load import initial_load
+    from tidemark.plans.merge import merge_dynamic, merge_staged
+    from tidemark.sources.tables import read_table
+
+    rng = random.Random(11)
+    schema = spark.createDataFrame([], SCHEMA).schema
+    for strategy, fmt in (("dynamic", "parquet"), ("staged", "orc"), ("dynamic", "orc")):
+        base = random_history(rng)
+        inc = random_increment(rng, base, 1)
+        run = f"{scratch}/random-{uuid.uuid4().hex}"
+        spark.createDataFrame(base, SCHEMA).write.parquet(f"{run}/src")
+        initial_load(spark, f"{run}/src", f"{run}/replica", fmt)
+        run_merge = merge_dynamic if strategy == "dynamic" else merge_staged
+        run_merge(spark, f"{run}/replica", spark.createDataFrame(inc, INCR_SCHEMA), fmt)
+        got = rows_of(read_table(spark, f"{run}/replica", fmt, schema))
+        assert got == expected(base, inc), (strategy, fmt)
