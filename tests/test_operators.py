@@ -171,3 +171,19 @@ def test_written_merges_equal_the_rule_on_random_increments(spark, scratch):
         run_merge(spark, f"{run}/replica", spark.createDataFrame(inc, INCR_SCHEMA), fmt)
         got = rows_of(read_table(spark, f"{run}/replica", fmt, schema))
         assert got == expected(base, inc), (strategy, fmt)
+
+
+def test_open_row_lifetimes_give_the_state_after_every_load(spark):
+    rng = random.Random(5)
+    schema = spark.createDataFrame([], SCHEMA).schema
+    base = random_history(rng)
+    states, loads, state = [], [], base
+    for load in (1, 2, 3):
+        inc = random_increment(rng, state, load)
+        loads.append(inc)
+        state = expected(state, inc)
+        states.append(sorted((r for r in state if r[5] == OPEN), key=repr))
+    frames = [prepare_increment(valid_rows(spark.createDataFrame(inc, INCR_SCHEMA)), schema) for inc in loads]
+    lifetimes = merge.open_row_lifetimes(spark.createDataFrame(base, SCHEMA), frames).cache()
+    for step, want in enumerate(states, start=1):
+        assert rows_of(merge.open_rows_after(lifetimes, step)) == want

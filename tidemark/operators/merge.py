@@ -158,3 +158,39 @@ def apply_increments(target: DataFrame, increments: Sequence[DataFrame], spec: S
         .where(F.col(_CLOSE_SEQ).isNull() | (F.col(_CLOSE_SEQ) <= F.col(_SEQ)))
     )
     return closed.select(*[qcol(c) for c in cols]).unionByName(current.select(*[qcol(c) for c in cols]))
+
+
+SEQ_COLUMN = _SEQ
+UNTIL_COLUMN = "_tm_until"
+
+
+def open_row_lifetimes(target: DataFrame, increments: Sequence[DataFrame], spec: Scd2Spec = DEFAULT_SPEC) -> DataFrame:
+    """Every open row of the replica and of the increments, with the load
+    that wrote it (``_tm_seq``: 0 for the replica, i for the i-th increment)
+    and the first later load that closes it (``_tm_until``, null if none).
+
+    The open rows after load i are those with ``_tm_seq <= i`` and
+    ``_tm_until`` null or above i, so one pass gives the state after every
+    load.  The closing loads of a version key are gathered per key (at most
+    one entry per load), then joined once to the open rows.
+    """
+    cols = target.columns
+    tagged = [target.withColumn(_SEQ, F.lit(0))] + [
+        inc.select(*[qcol(c) for c in cols]).withColumn(_SEQ, F.lit(i + 1)) for i, inc in enumerate(increments)
+    ]
+    opens = union_all(tagged).where(is_open(spec))
+    if not increments:
+        return opens.withColumn(UNTIL_COLUMN, F.lit(None).cast("int"))
+    closes = union_all(
+        [closing_keys(inc, spec).select(*[qcol(c) for c in spec.version_key]).withColumn(_SEQ, F.lit(i + 1)) for i, inc in enumerate(increments)]
+    )
+    by_key = closes.groupBy(*spec.version_key).agg(F.array_sort(F.collect_set(_SEQ)).alias("_tm_closers"))
+    j = opens.join(by_key, spec.version_key, "left")
+    later = F.filter(F.col("_tm_closers"), lambda x: x > F.col(_SEQ))
+    return j.select(*[qcol(c) for c in cols], F.col(_SEQ), F.element_at(later, 1).alias(UNTIL_COLUMN))
+
+
+def open_rows_after(lifetimes: DataFrame, step: int) -> DataFrame:
+    """Open rows after the ``step``-th load, from :func:`open_row_lifetimes`."""
+    alive = (F.col(_SEQ) <= F.lit(step)) & (F.col(UNTIL_COLUMN).isNull() | (F.col(UNTIL_COLUMN) > F.lit(step)))
+    return lifetimes.where(alive).drop(_SEQ, UNTIL_COLUMN)

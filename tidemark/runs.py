@@ -282,20 +282,27 @@ def current_table_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def current_table_incremental(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep the current table up to date load by load (both increments)."""
+    """Keep the current table up to date load by load (both increments).
+
+    The lifetimes of all open rows are computed once and written to scratch
+    (cutting the lineage); the state after each load is a filter of that
+    table, and each load rewrites only the current-table buckets of the
+    entities its valid rows touch."""
     base = _base(spark, folder)
     cols = [c for c in base.columns if c not in (SPEC.valid_to, *SPEC.month_columns)]
     path = new_dir(spark, "current")
     current_table.create_current_table(base, path, cols, spec=SPEC)
     schema = spark.read.parquet(path).schema
     both = table(spark, folder, INCR).unionByName(table(spark, folder, INCR2))
-    done = []
-    for load_id in ledger.load_ids(both, SPEC):
-        done.append(both.where(F.col(SPEC.load_id) == F.lit(load_id)))
-        valid = [inc.prepare_increment(inc.valid_rows(x, SPEC), base.schema, SPEC) for x in done]
-        replica_now = merge.apply_increments(base, valid, SPEC)
-        touched = inc.valid_rows(done[-1], SPEC).select(*SPEC.keys)
-        current_table.update_current_table(spark, path, replica_now, touched, schema, spec=SPEC)
+    loads = ledger.load_ids(both, SPEC)
+    per_load = [both.where(F.col(SPEC.load_id) == F.lit(x)) for x in loads]
+    valid = [inc.prepare_increment(inc.valid_rows(x, SPEC), base.schema, SPEC) for x in per_load]
+    lifetimes_dir = new_dir(spark, "open-row-lifetimes")
+    merge.open_row_lifetimes(base, valid, SPEC).write.mode("errorifexists").parquet(lifetimes_dir)
+    lifetimes = spark.read.parquet(lifetimes_dir)
+    for step, rows in enumerate(per_load, start=1):
+        touched = inc.valid_rows(rows, SPEC).select(*SPEC.keys)
+        current_table.update_current_table(spark, path, merge.open_rows_after(lifetimes, step), touched, schema, spec=SPEC)
     return spark.read.schema(schema).parquet(path).select(*cols)
 
 
