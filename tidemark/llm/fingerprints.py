@@ -66,8 +66,9 @@ def within_radius(prints: DataFrame, radius: int = 3, blocks: int = 6) -> DataFr
     once = prints.where("fingerprint is not null").select("fingerprint").distinct()
     rows = once.select("fingerprint", F.posexplode(signed).alias("permutation", "mask"))
     rows = rows.select("permutation", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("agreed"), "fingerprint")
+    # Spark would take the tables for as small as the fingerprints, and broadcast them.
     close = rows.withColumnRenamed("fingerprint", "a").join(
-        rows.withColumnRenamed("fingerprint", "b"), ["permutation", "agreed"]).where(
+        rows.withColumnRenamed("fingerprint", "b").hint("merge"), ["permutation", "agreed"]).where(
         (F.col("a") < F.col("b")) & (differing_bits(F.col("a"), F.col("b")) <= radius))
     return close.select("a", "b").distinct()
 

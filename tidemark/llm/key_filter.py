@@ -20,7 +20,7 @@ def build_filter(keys: DataFrame, column: str, bits: int = FILTER_BITS) -> np.nd
     bit = F.element_at(F.array(*[F.lit(1 << i if i < 63 else -(1 << 63)).cast("long") for i in range(64)]),
                        slot.bitwiseAND(F.lit(63)).cast("int") + 1)
     rows = keys.where(F.col(column).isNotNull()).groupBy(F.shiftrightunsigned(slot, 6).alias("word")).agg(
-        F.bit_or(bit).alias("mask")).toPandas()
+        F.bit_or(bit).alias("mask")).toArrow()
     words = np.zeros(bits // 64, np.uint64)
     words[rows["word"].to_numpy()] = rows["mask"].to_numpy().astype(np.int64).view(np.uint64)
     return words

@@ -55,7 +55,8 @@ def close_pairs(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
                        F.shiftleft(slot, 32).bitwiseOR(F.col("half").bitwiseAND(F.bitwise_not("bit"))).alias("variant"))
     left = rows.where("whole or not set").select("variant", F.col("fingerprint").alias("a"), "whole")
     right = rows.where("whole or set").select("variant", F.col("fingerprint").alias("b"))
-    close = left.join(right, "variant").where(
+    # Spark would take the variants for as small as the fingerprints they come from, and broadcast them.
+    close = left.join(right.hint("merge"), "variant").where(
         (~F.col("whole") | (F.col("a") < F.col("b"))) & (differing_bits(F.col("a"), F.col("b")) <= max_bits))
     return close.select("a", "b")
 

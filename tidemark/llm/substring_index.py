@@ -28,7 +28,7 @@ from tidemark.llm.key_filter import build_filter, may_contain
 from tidemark.llm.tables import keep, table
 
 PASSAGE = 13
-PART = 4
+PART = 6
 SHARD_SYMBOLS = 1 << 18       # text indexed at once within a shard
 CROWDED = 5000                # stretches around one part from which on its passages are spread by their own hash
 
@@ -117,7 +117,7 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     has: first passage, number of passages, and that document.  Stretches
     come sorted by key, and those of one key are indexed together."""
     kept: list[pa.RecordBatch] = []
-    names = ["key", "content", "from", "passages", "owner"]
+    names = ["key", "digest", "from", "passages", "owner"]
 
     def answer(table: pa.Table) -> pa.RecordBatch:
         content = table["content"].to_pylist()
@@ -140,7 +140,7 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         change, size = change[useful], size[useful]
         rows = pa.array(stretch[change])
         return pa.RecordBatch.from_arrays(
-            [table["key"].combine_chunks().take(rows), table["content"].combine_chunks().take(rows),
+            [table["key"].combine_chunks().take(rows), table["digest"].combine_chunks().take(rows),
              pa.array(offset[change]), pa.array(size), pa.array(least[change])], names)
 
     held = 0
@@ -176,9 +176,11 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                            F.when(F.col("crowded"), alone).otherwise(F.col("content")).alias("content"))
     places = places.withColumn("key", F.when(F.col("crowded"), F.xxhash64("key", "content")).otherwise(F.col("key")))
     stretches = places.groupBy("key", "content").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+    stretches = stretches.withColumn("digest", F.xxhash64("content"))
     found = stretches.repartition("key").sortWithinPartitions("key").mapInArrow(
-        _search, "key long, content binary, from long, passages long, owner long")
-    hits = places.join(found, ["key", "content"]).where("id > owner")
+        _search, "key long, digest long, from long, passages long, owner long")
+    places = places.select("id", "word", "key", F.xxhash64("content").alias("digest"))
+    hits = places.join(found, ["key", "digest"]).where("id > owner")
     start = F.col("word") + F.col("from")
     return hits.select("id", start.alias("start"), (start + F.col("passages") + PASSAGE - 1).alias("stop"))
 
