@@ -10,7 +10,7 @@ match reaches the length of a passage, its interval in the index tells the
 first document that has it.
 
 In the index a word is one byte of its hash, which different words may share.
-So a stretch also carries a hash of 64 bits of each of its passages, and
+So a stretch also carries a hash of 32 bits of each of its passages, and
 passages count as equal only if these agree too.
 """
 
@@ -84,9 +84,8 @@ class PassageIndex:
 
 
 def _stretches(docs: DataFrame, only: np.ndarray | None = None) -> DataFrame:
-    """``key`` and ``id`` of every run of passages that share their smallest
-    part; with a filter of keys, only those that pass, with the number of
-    their first word and their content: a symbol for each word, then a hash of each passage."""
+    """``key`` of every run of passages that share their smallest part; with
+    a filter of keys, only those that pass, with their document, the number of their first word and their content: a symbol for each word, then a hash of each passage."""
     shared = docs.sparkSession.sparkContext.broadcast(only) if only is not None else None
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,16 +99,16 @@ def _stretches(docs: DataFrame, only: np.ndarray | None = None) -> DataFrame:
                 runs = window_runs(part_hashes(hashes, PART), stop[found.text], PASSAGE, PART)
                 if shared:
                     runs = type(runs)(*(x[may_contain(shared.value, runs.key)] for x in runs))
-                columns = [pa.array(runs.key.view(np.int64)), batch.column(0).take(pa.array(first + found.text[runs.start]))]
+                columns = [pa.array(runs.key.view(np.int64))]
                 if shared:
                     symbols = ((hashes >> np.uint64(40)) % np.uint64(255) + np.uint64(1)).astype(np.uint8).tobytes()
-                    check = part_hashes(hashes, PASSAGE).tobytes()
+                    check = part_hashes(hashes, PASSAGE).astype(np.uint32).tobytes()
                     word = runs.start - np.concatenate([[0], stop])[found.text[runs.start]]
-                    columns += [pa.array(word), pa.array([symbols[a:b + PASSAGE - 1] + check[8 * a:8 * b]
+                    columns += [batch.column(0).take(pa.array(first + found.text[runs.start])), pa.array(word), pa.array([symbols[a:b + PASSAGE - 1] + check[4 * a:4 * b]
                                                           for a, b in zip(runs.start.tolist(), runs.stop.tolist())], pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["key", "id", "word", "content"][:len(columns)])
 
-    return docs.select("id", "text").mapInArrow(find, "key long, id long" + (", word long, content binary" if shared else ""))
+    return docs.select("id", "text").mapInArrow(find, "key long" + (", id long, word long, content binary" if shared else ""))
 
 
 def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,9 +120,9 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def answer(table: pa.Table) -> pa.RecordBatch:
         content = table["content"].to_pylist()
-        count = np.array([(len(c) - PASSAGE + 1) // 9 for c in content])
+        count = np.array([(len(c) - PASSAGE + 1) // 5 for c in content])
         index = PassageIndex([c[:n + PASSAGE - 1] for c, n in zip(content, count)])
-        check = np.frombuffer(b"".join(c[n + PASSAGE - 1:] for c, n in zip(content, count)), np.uint64)
+        check = np.frombuffer(b"".join(c[n + PASSAGE - 1:] for c, n in zip(content, count)), np.uint32)
         stretch = np.repeat(np.arange(len(count)), count)
         offset = np.arange(len(stretch)) - (np.cumsum(count) - count)[stretch]
         begin = np.cumsum(count + PASSAGE) - (count + PASSAGE)
@@ -163,15 +162,15 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     made of passages that also start in a document with a smaller id.
     Stretches may overlap.  Rows without id take no part."""
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
-    shared = _stretches(docs).groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b")
+    shared = _stretches(docs).groupBy("key").count().where("count > 1")
     places = keep(_stretches(docs, build_filter(shared, "key")), "stretches")
     crowded = keep(places.select("key", "content").distinct().groupBy("key").count().where(F.col("count") > CROWDED)
                    .select("key", F.lit(True).alias("crowded")), "crowded")
     # Passages of a crowded key go where their own hash sends them, each as a stretch of its own.
-    count = F.floor((F.length("content") - PASSAGE + 1) / 9)
+    count = F.floor((F.length("content") - PASSAGE + 1) / 5)
     cut = F.explode(F.when(F.col("crowded"), F.sequence(F.lit(0), (count - 1).cast("int"))).otherwise(F.array(F.lit(0))))
     places = places.join(crowded, "key", "left").withColumn("passages", count.cast("int")).withColumn("at", cut)
-    alone = F.expr(f"substring(content, at + 1, {PASSAGE}) || substring(content, passages + {PASSAGE} + 8 * at, 8)")
+    alone = F.expr(f"substring(content, at + 1, {PASSAGE}) || substring(content, passages + {PASSAGE} + 4 * at, 4)")
     places = places.select("id", (F.col("word") + F.col("at")).alias("word"), "key", "crowded",
                            F.when(F.col("crowded"), alone).otherwise(F.col("content")).alias("content"))
     places = places.withColumn("key", F.when(F.col("crowded"), F.xxhash64("key", "content")).otherwise(F.col("key")))
