@@ -29,7 +29,6 @@ are only ever appended to.  Rerunning a merge appends its rows again; use
 
 from __future__ import annotations
 
-import hashlib
 import logging
 import uuid
 from dataclasses import dataclass, field
@@ -77,7 +76,20 @@ class MergeReport:
 
 def replica_schema(spark: SparkSession, path: str, fmt: str, schema: StructType | None = None,
                    spec: Scd2Spec = DEFAULT_SPEC) -> StructType:
-    return schema if schema is not None else tables.replica_schema(spark, path, fmt, spec)
+    """The given schema, or else the replica's.  A merge rewrites rows with
+    this schema, so one that lacks a stored column is refused."""
+    try:
+        stored = tables.replica_schema(spark, path, fmt, spec)
+    except FileNotFoundError:
+        if schema is None:
+            raise
+        return schema
+    if schema is None:
+        return stored
+    lost = sorted({f.name.lower() for f in stored.fields} - {f.name.lower() for f in schema.fields})
+    if lost:
+        raise ValueError(f"the schema lacks columns that replica {path} holds: {', '.join(lost)}")
+    return schema
 
 
 def touched_target(spark: SparkSession, replica: str, fmt: str, schema: StructType, months, spec: Scd2Spec) -> DataFrame:
@@ -120,7 +132,9 @@ def merge_dynamic(
 ) -> MergeReport:
     """Merge by rewriting touched open partitions in place, then appending."""
     schema, valid, qpath = _prepare(spark, replica, increment, fmt, schema, spec, quarantine_path)
-    report = MergeReport(replica, "dynamic", quarantine=qpath)
+    report = MergeReport(replica, "dynamic", quarantine=qpath, merge_id=uuid.uuid4().hex[:16])
+    plog = ProgressLog(spark, f"{replica}/{STATE_DIR}/{report.merge_id}")
+    plog.record("rewriting")
     keys = closing_keys(valid, spec).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         months = collect_months(keys, spec)
@@ -134,6 +148,7 @@ def merge_dynamic(
             for m in report.emptied_months:
                 files.delete(spark, _partition_dir(replica, m, spec))
         write_replica(valid, replica, fmt, "append", codec, spec)
+        plog.record("done")
     finally:
         keys.unpersist()
     log.info("dynamic merge into %s: %d touched, %d emptied months", replica, len(report.touched_months), len(report.emptied_months))
@@ -151,18 +166,6 @@ def _survivor_months(target: DataFrame, keys: DataFrame, spec: Scd2Spec) -> set:
     return {r[0] for r in narrow.join(k, spec.version_key, "left_anti").select(spec.from_month).distinct().collect()}
 
 
-def default_merge_id(increment: DataFrame) -> str:
-    """A merge id derived from the increment's input files, so that a
-    restart of the same merge finds its progress log."""
-    try:
-        names = sorted(increment.inputFiles())
-    except Exception:
-        names = []
-    if not names:
-        return uuid.uuid4().hex[:16]
-    return hashlib.sha1("\n".join(names).encode()).hexdigest()[:16]
-
-
 STEPS = ("started", "staged", "dropped", "moved", "done")
 
 
@@ -178,19 +181,21 @@ def merge_staged(
     merge_id: str | None = None,
     keep_undo: bool = False,
     stop_after: str | None = None,
+    loads: list | None = None,
     spec: Scd2Spec = DEFAULT_SPEC,
 ) -> MergeReport:
     """Merge through a stage of survivors plus increment; resumable.
 
-    Calling it again with the same ``merge_id`` after a stop continues from
-    the last recorded step and never appends a row twice.  ``stop_after``
+    Each call is a merge of its own unless it names a ``merge_id``.  Calling
+    it again with the same ``merge_id`` after a stop continues from
+    the last recorded step and never appends a row twice; once rows are
+    staged, ``increment`` is no longer read.  ``loads`` are recorded as
+    applied when the merge is done.  ``stop_after``
     names a step after which to stop (raising :class:`MergeStopped`), for
     step-by-step runs.  With ``keep_undo`` the touched open partitions are
     moved aside instead of deleted, so :func:`undo_merge` can restore them.
     """
-    merge_id = merge_id or default_merge_id(increment)
-    # Without an explicit id, a finished merge of the same files would be
-    # skipped; an explicit id is what makes a call a restart.
+    merge_id = merge_id or uuid.uuid4().hex[:16]
     plog = ProgressLog(spark, f"{replica}/{STATE_DIR}/{merge_id}")
     done = plog.done()
     report = MergeReport(replica, "staged", merge_id=merge_id)
@@ -207,7 +212,7 @@ def merge_staged(
         # behind; it is abandoned, and this attempt stages afresh.
         schema, valid, qpath = _prepare(spark, replica, increment, fmt, schema, spec, quarantine_path)
         stage = unique_child(stage_path, "stage") if stage_path else new_dir(spark, "stage")
-        plog.record("started", stage=stage, quarantine=qpath, schema=schema.json())
+        plog.record("started", stage=stage, quarantine=qpath, schema=schema.json(), loads=loads)
         stop("started")
         keys = closing_keys(valid, spec).persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -253,16 +258,19 @@ def _move_stage(spark: SparkSession, stage: str, replica: str, plog: ProgressLog
 
     Staged file names carry the stage write's unique job id, so they never
     collide with replica files; a file already moved is no longer in the
-    stage, so a restart moves only what is left."""
+    stage, so a restart moves only what is left.  For an undo, the files are
+    listed before the first one moves."""
+    if keep_undo and "listed" not in plog.done():
+        target = [(f"{replica}/{f.relative_dir}/{f.path.rsplit('/', 1)[1]}",) for f in files.data_files(spark, stage)]
+        path = unique_child(plog.path, "appended")
+        spark.createDataFrame(target, "path string").write.parquet(path)
+        plog.record("listed", appended=path)
     moved = []
     for f in files.data_files(spark, stage):
         name = f.path.rsplit("/", 1)[1]
         dst = f"{replica}/{f.relative_dir}/{name}" if f.relative_dir else f"{replica}/{name}"
-        if keep_undo:
-            moved.append(dst)
         files.rename(spark, f.path, dst)
-    if keep_undo and moved:
-        spark.createDataFrame([(p,) for p in moved], "path string").write.mode("append").parquet(f"{plog.path}/appended")
+        moved.append(dst)
     return moved
 
 
@@ -271,12 +279,12 @@ class UndoError(RuntimeError):
 
 
 def last_merge_id(spark: SparkSession, replica: str) -> str | None:
-    """Id of the most recently finished merge recorded in the replica."""
+    """Id of the last merge that changed the replica."""
     best = None
     for mid in files.list_dirs(spark, f"{replica}/{STATE_DIR}"):
         plog = ProgressLog(spark, f"{replica}/{STATE_DIR}/{mid}")
         steps = plog.steps()
-        if steps and steps[-1][1] == "done":
+        if {"dropped", "rewriting"} & {step for _, step in steps}:
             stamp = plog.finished_at()
             if best is None or stamp > best[0]:
                 best = (stamp, mid)
@@ -286,18 +294,20 @@ def last_merge_id(spark: SparkSession, replica: str) -> str | None:
 def undo_merge(spark: SparkSession, replica: str, merge_id: str | None = None) -> str:
     """Return the replica to its state before a staged merge run with
     ``keep_undo``: delete the files it moved in and move the partitions it
-    took out back into place.  Defaults to the last finished merge."""
-    merge_id = merge_id or last_merge_id(spark, replica)
+    took out back into place.  Only the last merge can be undone.  Its loads
+    then count as not applied."""
+    last = last_merge_id(spark, replica)
+    merge_id = merge_id or last
     if merge_id is None:
         raise UndoError(f"no finished merge recorded in {replica}")
+    if merge_id != last:
+        raise UndoError(f"merge {last} has changed {replica} since merge {merge_id}")
     base = f"{replica}/{STATE_DIR}/{merge_id}"
     plog = ProgressLog(spark, base)
-    if "done" not in plog.done() or not plog.info("dropped").get("undo"):
+    if not {"dropped", "done"} <= plog.done() or not plog.info("dropped").get("undo"):
         raise UndoError(f"merge {merge_id} kept no undo information")
-    appended = f"{base}/appended"
-    if files.exists(spark, appended):
-        for r in spark.read.parquet(appended).toLocalIterator():
-            files.delete(spark, r[0])
+    for r in spark.read.parquet(plog.info("listed")["appended"]).toLocalIterator():
+        files.delete(spark, r[0])
     undo_dir = plog.info("dropped")["undo"]
     for f in files.data_files(spark, undo_dir):
         name = f.path.rsplit("/", 1)[1]

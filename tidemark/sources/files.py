@@ -43,13 +43,15 @@ def mkdirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    """Move a file or directory; the parent of ``dst`` is created first."""
+def rename(spark: SparkSession, src: str, dst: str) -> None:
+    """Move a file or directory; the parent of ``dst`` is created first.  A
+    move that the file system refuses is an error."""
     fs, s = _fs(spark, src)
     jvm = spark.sparkContext._jvm
     d = jvm.org.apache.hadoop.fs.Path(dst)
     fs.mkdirs(d.getParent())
-    return bool(fs.rename(s, d))
+    if not fs.rename(s, d):
+        raise OSError(f"could not move {src} to {dst}")
 
 
 def glob_count(spark: SparkSession, pattern: str) -> int:

@@ -67,6 +67,9 @@ def layout_report(spark: SparkSession, path: str, spec: Scd2Spec = DEFAULT_SPEC)
 def require_layout(spark: SparkSession, path: str, spec: Scd2Spec = DEFAULT_SPEC) -> None:
     """Raise :class:`LayoutError` unless the replica has the expected layout
     (an empty or absent directory is accepted)."""
+    root = path.rstrip("/")
+    if files.glob_count(spark, root + "/*") == files.glob_count(spark, root + "/[_.]*"):
+        return
     layout, ok = layout_report(spark, path, spec)
-    if not ok and layout != "":
+    if not ok:
         raise LayoutError(f"replica {path} is laid out as {layout!r}, expected {spec.layout!r}")

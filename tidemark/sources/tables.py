@@ -87,21 +87,13 @@ def write_replica(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "a
     write_table(df, path, fmt, mode, codec, spec.partition_columns, dynamic=dynamic)
 
 
-def read_replica(spark: SparkSession, path: str, fmt: str, schema: StructType) -> DataFrame:
-    """Read a replica with its full schema (month columns as dates)."""
-    return read_table(spark, path, fmt, schema)
-
-
 def replica_schema(spark: SparkSession, path: str, fmt: str, spec: Scd2Spec = DEFAULT_SPEC) -> StructType:
-    """Schema of a replica without listing all of it: the data columns from
-    the footer of one partition's files, then both month columns as dates."""
-    leaf = path.rstrip("/")
-    for _ in spec.partition_columns:
-        subdirs = [d for d in files.list_dirs(spark, leaf) if "=" in d]
-        if not subdirs:
-            raise FileNotFoundError(f"replica {path} holds no partition")
-        leaf = f"{leaf}/{subdirs[0]}"
-    data = spark.read.format(check_format(fmt)).load(leaf).schema
+    """Schema of a replica: every column that any of its files has, then both
+    month columns as dates.  The footers are read by a Spark job."""
+    root = path.rstrip("/")
+    if not any("=" in d for d in files.list_dirs(spark, root)):
+        raise FileNotFoundError(f"replica {path} holds no partition")
+    data = spark.read.format(check_format(fmt)).option("mergeSchema", "true").load(root).schema
     fields = [f for f in data.fields if f.name not in spec.month_columns]
     return StructType(fields + [StructField(c, DateType()) for c in spec.month_columns])
 

@@ -51,8 +51,5 @@ class Scd2Spec:
         sentinel (exclusive) are neither open nor a real closing date."""
         return self.open_end.replace(day=1)
 
-    def is_system_column(self, name: str) -> bool:
-        return name in (self.load_id, self.loaded_at)
-
 
 DEFAULT_SPEC = Scd2Spec()

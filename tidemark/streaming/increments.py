@@ -23,8 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tidemark.functions import is_closed_end, is_valid, qcol
-from tidemark.plans.ledger import applied_loads, load_ids, record_loads
-from tidemark.plans.merge import merge_dynamic
+from tidemark.plans.ledger import replay_loads
 from tidemark.spec import DEFAULT_SPEC, Scd2Spec
 
 
@@ -42,13 +41,7 @@ def merge_batch(spark: SparkSession, replica: str, fmt: str, spec: Scd2Spec = DE
     """A ``foreachBatch`` function merging each load of a micro-batch in turn."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        done = applied_loads(spark, replica, spec)
-        for load in load_ids(batch, spec):
-            if load in done:
-                continue
-            rows = batch.where(F.col(spec.load_id) == F.lit(load))
-            merge_dynamic(spark, replica, rows, fmt=fmt, spec=spec, **merge_args)
-            record_loads(spark, replica, [load], spec)
+        replay_loads(spark, replica, batch, fmt, spec, **merge_args)
 
     return apply
 
