@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.arrays import Hasher, as_binary, byte_class, mixed, slices, words
 from tidemark.llm.key_filter import build_filter, may_contain
-from tidemark.llm.tables import table
+from tidemark.llm.tables import keep, table
 
 OVERLAP = 13          # words of a passage that make a document contaminated
 LEAST_EQUAL = 11      # of these, so many must be equal in place (0.8 of them, rounded up)
@@ -99,7 +99,8 @@ def overlaps(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col
 def without_benchmarks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that share no passage with any item.  Rows without id stay."""
     found = overlaps(docs.where(F.col(id_col).isNotNull()), items, id_col, text_col).select(id_col).distinct()
-    return docs.join(found, id_col, "left_anti").select(docs.columns)
+    # Kept first: Spark then knows that few documents go, and needn't move the texts.
+    return docs.join(keep(found, "contaminated"), id_col, "left_anti").select(docs.columns)
 
 
 def find_contaminated(spark: SparkSession, folder: str) -> DataFrame:

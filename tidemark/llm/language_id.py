@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.arrays import Hasher, Words, byte_class, mixed, slices, words
-from tidemark.llm.tables import table
+from tidemark.llm.tables import keep, table
 
 SAMPLE_TEXTS = 500           # labelled texts to learn from, for each language
 SAMPLE_BYTES = 4000          # of each of them, at most
@@ -233,7 +233,8 @@ def with_clear_language(docs: DataFrame, least_score: float = 1 / 3, id_col: str
     the text.  Rows without id stay."""
     found = identify(docs.where(F.col(id_col).isNotNull()), learn(docs, id_col), id_col)
     unclear = found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < least_score)).select(id_col)
-    return docs.join(unclear, id_col, "left_anti").select(docs.columns)
+    # Kept first: Spark then knows that few documents go, and needn't move the texts.
+    return docs.join(keep(unclear, "unclear"), id_col, "left_anti").select(docs.columns)
 
 
 def identify_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -85,9 +85,12 @@ def first_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """The documents without near copies: of each group the one with the
     smallest id stays, once.  Rows without id stay, as nothing can name them."""
     groups = near_duplicates(docs.where(F.col(id_col).isNotNull()), id_col, text_col)
-    first = groups.where(F.col(id_col) == F.col("component_id")).select(id_col)
-    named = docs.dropDuplicates([id_col]).join(first, id_col, "left_semi")
-    return named.unionByName(docs.where(F.col(id_col).isNull())).select(docs.columns)
+    # Both lists are kept first: Spark then knows if they are short, and needn't move the texts.
+    copies = keep(groups.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct(), "copies")
+    repeated = keep(docs.groupBy(id_col).count().where(F.col(id_col).isNotNull() & (F.col("count") > 1)).select(id_col), "repeated")
+    left = docs.join(copies, id_col, "left_anti").select(docs.columns)
+    return left.join(repeated, id_col, "left_anti").select(docs.columns).unionByName(
+        left.join(repeated, id_col, "left_semi").dropDuplicates([id_col]).select(docs.columns))
 
 
 def group_documents(spark: SparkSession, folder: str) -> DataFrame:
