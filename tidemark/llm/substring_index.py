@@ -162,9 +162,12 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     made of passages that also start in a document with a smaller id.
     Stretches may overlap.  Rows without id take no part."""
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
-    shared = _stretches(docs).groupBy("key").count().where("count > 1")
+    shared = keep(_stretches(docs).groupBy("key").count().where("count > 1"), "keys")
     places = keep(_stretches(docs, build_filter(shared, "key")), "stretches")
-    crowded = keep(places.select("key", "content").distinct().groupBy("key").count().where(F.col("count") > CROWDED)
+    # Different stretches are counted only for keys that are frequent at all.
+    frequent = keep(shared.where(F.col("count") > CROWDED).select("key"), "frequent")
+    different = places.join(frequent, "key").select("key", F.xxhash64("content").alias("digest")).distinct()
+    crowded = keep(different.groupBy("key").count().where(F.col("count") > CROWDED)
                    .select("key", F.lit(True).alias("crowded")), "crowded")
     # Passages of a crowded key go where their own hash sends them, each as a stretch of its own.
     count = F.floor((F.length("content") - PASSAGE + 1) / 5)
@@ -190,7 +193,8 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     kind = docs.schema[id_col].dataType.simpleString()
     spans = repeated_passages(docs, id_col, text_col).groupBy("id").agg(
         F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans"))
-    spans = spans.select("id", "spans.start", "spans.stop")
+    # Kept first: the texts move only once the work on stretches is over, and not at all if the list is short.
+    spans = keep(spans.select("id", "spans.start", "spans.stop"), "spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
