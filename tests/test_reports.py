@@ -96,5 +96,5 @@ def test_tuning_advice_covers_each_load(spark, folder):
     loads = {r.load_id for r in runs.table(spark, folder, runs.INCR).select("load_id").distinct().collect()}
     assert {r.load_id for r in rows} == loads
     for r in rows:
-        assert r.strategy in ("append", "dynamic", "staged")
+        assert r.strategy in ("dynamic", "staged")
         assert r.shuffle_partitions >= 1 and 0.0 <= r.rewrite_fraction <= 1.0 and not math.isnan(r.rewrite_fraction)

@@ -34,9 +34,13 @@ CHANGE_COLUMNS = PAYLOAD_COLUMNS[1:]
 
 
 def as_of(replica: DataFrame, day, spec: Scd2Spec = DEFAULT_SPEC) -> DataFrame:
-    """Rows in force on ``day``: start on or before it, end on or after it."""
+    """Rows in force on ``day``: start on or before it, end on or after it.
+
+    The same bounds on the month columns let a stored replica skip
+    partitions; they also hold for rows filed under the first of a month."""
     d = F.lit(day).cast("date")
-    return replica.where((qcol(spec.valid_from) <= d) & (qcol(spec.valid_to) >= d))
+    months = (qcol(spec.from_month) <= F.last_day(d)) & (qcol(spec.to_month) >= F.trunc(d, "month"))
+    return replica.where(months & (qcol(spec.valid_from) <= d) & (qcol(spec.valid_to) >= d))
 
 
 def entity_history(replica: DataFrame, spec: Scd2Spec = DEFAULT_SPEC) -> DataFrame:
@@ -154,3 +158,69 @@ def current_rows(replica: DataFrame, columns: Sequence[str], updated_at: str = "
         .agg(F.max_by(F.struct(*[qcol(c) for c in rest]), order).alias("_r"))
         .select(*k, *[F.col("_r")[c].alias(c) for c in rest])
     )
+
+
+def version_in_force(facts: DataFrame, replica: DataFrame, day: str = "fact_date", columns: Sequence[str] = ("party_id", "segment", "status"),
+                     updated_at: str = "updated_at", spec: Scd2Spec = DEFAULT_SPEC) -> DataFrame:
+    """Every fact with the start date and ``columns`` of its entity's version
+    in force on ``day``; nulls if there is none.
+
+    Of several versions the latest start wins, then the latest update, then
+    the smallest values.  Each (entity, day) is looked up once, however many
+    facts share it, so neither busy entities nor repeated versions multiply rows.
+    """
+    k, vf = list(spec.keys), spec.valid_from
+    wanted = facts.select(*[qcol(c) for c in k], qcol(day)).distinct()
+    best_first = [(-F.unix_date(qcol(vf))).alias("start"), F.col(updated_at).isNull().alias("no_update"),
+                  (-F.unix_micros(F.col(updated_at).cast("timestamp"))).alias("update")]
+    for c in columns:
+        best_first += [qcol(c).isNull().alias(f"no_{c}"), qcol(c).alias(c)]
+    versions = replica.select(*[qcol(c) for c in k], qcol(vf), qcol(spec.valid_to), F.struct(*best_first).alias("_version"))
+    found = versions.join(wanted, k).where((qcol(vf) <= qcol(day)) & (qcol(spec.valid_to) >= qcol(day)))
+    found = found.groupBy(*k, day).agg(F.min("_version").alias("_version"))
+    return facts.join(found, [*k, day], "left").select(
+        *[qcol(c) for c in facts.columns], F.date_from_unix_date(-F.col("_version.start")).alias(vf),
+        *[F.col("_version")[c].alias(c) for c in columns])
+
+
+def _chosen_versions(replica: DataFrame, updated_at: str, spec: Scd2Spec) -> DataFrame:
+    """The rows to keep, each once with its number of ``_copies``, the end
+    date it gets (``_end``), and whether its entity is ambiguous (``_ambiguous``).
+    One shuffle by entity serves all windows."""
+    k, vf, vt = list(spec.keys), spec.valid_from, spec.valid_to
+    values = [c for c in replica.columns if c not in spec.month_columns]
+    rows = replica.repartition(*k).groupBy(*replica.columns).agg(F.count(F.lit(1)).cast("int").alias("_copies"))
+    # Rows that differ in their months alone count once.
+    same_values = Window.partitionBy(*values).orderBy(*spec.month_columns)
+    rows = rows.withColumn("_counts", (F.row_number().over(same_values) == 1) & (qcol(vf) <= qcol(vt)))
+    start, entity = Window.partitionBy(*k, vf), Window.partitionBy(*k)
+    latest = start.orderBy(F.desc("_counts"), F.col(updated_at).desc_nulls_last(), F.desc(vt))
+    rows = rows.withColumn("_chosen", F.col("_counts") & (F.rank().over(latest) == 1))
+    rows = rows.withColumn("_ties", F.count_if("_chosen").over(start)).withColumn("_ambiguous", F.max("_ties").over(entity) > 1)
+    later = entity.orderBy(F.unix_date(qcol(vf))).rangeBetween(1, Window.unboundedFollowing)
+    following = F.min(F.when(F.col("_chosen"), qcol(vf))).over(later)
+    rows = rows.withColumn("_next", following).where("_chosen or _ambiguous")
+    return rows.withColumn("_end", F.when(qcol(vt) >= F.col("_next"), F.date_sub("_next", 1)).otherwise(qcol(vt)))
+
+
+def repair_history(replica: DataFrame, updated_at: str = "updated_at", spec: Scd2Spec = DEFAULT_SPEC) -> DataFrame:
+    """The history without overlaps: one version per entity and start date,
+    each ending before the next one starts.
+
+    The latest update wins, then the latest end.  Where different rows still
+    tie nothing is guessed: all rows of that entity stay as they are.  Rows
+    that end before they start are left out.
+    """
+    rows = _chosen_versions(replica, updated_at, spec)
+    times = F.when(F.col("_ambiguous"), F.col("_copies")).otherwise(1)
+    rows = rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), times)))
+    new = {spec.valid_to: F.col("_end"), spec.from_month: month_end(qcol(spec.valid_from)), spec.to_month: month_end(F.col("_end"))}
+    return rows.select(*[F.when(F.col("_ambiguous"), qcol(c)).otherwise(new[c]).alias(c) if c in new else qcol(c)
+                         for c in replica.columns])
+
+
+def repair_findings(replica: DataFrame, updated_at: str = "updated_at", spec: Scd2Spec = DEFAULT_SPEC) -> DataFrame:
+    """Entities that :func:`repair_history` leaves ambiguous or without an open version."""
+    found = _chosen_versions(replica, updated_at, spec).groupBy(*spec.keys).agg(
+        F.max("_ambiguous").alias("ambiguous"), F.max(F.col("_end") == F.lit(spec.open_end)).alias("has_open_version"))
+    return found.where("ambiguous or not has_open_version")

@@ -194,3 +194,18 @@ def open_rows_after(lifetimes: DataFrame, step: int) -> DataFrame:
     """Open rows after the ``step``-th load, from :func:`open_row_lifetimes`."""
     alive = (F.col(_SEQ) <= F.lit(step)) & (F.col(UNTIL_COLUMN).isNull() | (F.col(UNTIL_COLUMN) > F.lit(step)))
     return lifetimes.where(alive).drop(_SEQ, UNTIL_COLUMN)
+
+
+def change_feed(target: DataFrame, loads: Sequence[tuple[int, DataFrame]], spec: Scd2Spec = DEFAULT_SPEC) -> DataFrame:
+    """What merging each load in turn removes (``change`` is ``delete``) and
+    appends (``insert``), with the load's id and the replica's columns.
+
+    ``loads`` are pairs of an id and its prepared, valid rows.  A copy of the
+    replica that applies the feed load by load, deletes first, stays equal to it.
+    """
+    cols = [qcol(c) for c in target.columns]
+    ids = F.array(*[F.lit(n) for n, _ in loads]).cast("array<bigint>")
+    removed = open_row_lifetimes(target, [rows for _, rows in loads], spec).where(F.col(UNTIL_COLUMN).isNotNull())
+    feed = [removed.select(F.get(ids, F.col(UNTIL_COLUMN) - 1).alias(spec.load_id), F.lit("delete").alias("change"), *cols)]
+    feed += [rows.select(F.lit(n).cast("bigint").alias(spec.load_id), F.lit("insert").alias("change"), *cols) for n, rows in loads]
+    return union_all(feed)

@@ -5,9 +5,8 @@ measured with Spark aggregations -- rows, closing rows, touched start months,
 and the open rows those months hold (the rows a merge must read, shuffle and
 rewrite) -- and turned into settings:
 
-* ``strategy``: ``append`` when the load closes nothing (no partition is
-  rewritten), else ``dynamic``; ``staged`` is advised when the rewrite would
-  touch more than half the open rows, where staging keeps a restartable copy;
+* ``strategy``: ``dynamic``, or ``staged`` when the rewrite would touch more
+  than half the open rows, where staging keeps a restartable copy;
 * ``shuffle_partitions``: rewritten bytes over a 128 MiB target per task;
 * ``broadcast_keys``: whether the closing keys fit the broadcast threshold,
   so the anti join can avoid shuffling the replica side.
@@ -23,17 +22,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import is_closed_end, is_valid, month_end, qcol
-from tidemark.sources import files
 from tidemark.spec import DEFAULT_SPEC, Scd2Spec
 
 TARGET_TASK_BYTES = 128 * 1024 * 1024
 KEY_BYTES = 24
 
 
-def _bytes_per_row(spark: SparkSession, df: DataFrame) -> float:
-    total = 0
-    for p in df.inputFiles():
-        total += sum(f.size for f in files.data_files(spark, p)) if files.exists(spark, p) else 0
+def _bytes_per_row(df: DataFrame) -> float:
+    """Size of the files that Spark has listed for the table, over its rows."""
+    total = int(str(df._jdf.queryExecution().analyzed().stats().sizeInBytes()))
     n = df.count()
     return total / n if n else 0.0
 
@@ -63,17 +60,13 @@ def recommend(spark: SparkSession, base: DataFrame, increment: DataFrame, spec:
         .agg(F.count(F.lit(1)).alias("touched_months"), F.sum(F.coalesce("_open", F.lit(0))).alias("rewrite_rows"))
     )
     stats = per_load.join(touched, spec.load_id, "left").fillna(0, ["touched_months", "rewrite_rows"])
-    bpr = _bytes_per_row(spark, base)
-    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
-    try:
-        threshold_bytes = int(str(threshold).lower().rstrip("b"))
-    except ValueError:
-        threshold_bytes = 10 * 1024 * 1024
+    bpr = _bytes_per_row(base)
+    threshold_bytes = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     out = []
     for r in stats.orderBy(spec.load_id).collect():
         rewrite_bytes = (r["rewrite_rows"] + r["rows"]) * bpr
         frac = r["rewrite_rows"] / total_open if total_open else 0.0
-        strategy = "append" if r["closing_rows"] == 0 else ("staged" if frac > 0.5 else "dynamic")
+        strategy = "staged" if frac > 0.5 else "dynamic"
         out.append(
             (
                 r[spec.load_id],

@@ -31,7 +31,7 @@ from tidemark.sources import files
 from tidemark.sources.layout import layout_report
 from tidemark.sources.scratch import new_dir
 from tidemark.sources.stage import stage_replica_rows
-from tidemark.sources.tables import read_table, write_replica
+from tidemark.sources.tables import read_table, write_replica, write_table
 from tidemark.spec import DEFAULT_SPEC
 from tidemark.streaming import increments as streams
 
@@ -306,6 +306,31 @@ def current_table_incremental(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*cols)
 
 
+def replica_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish what each load of both increments changes in the replica,
+    written by load, so that copies can follow without reading the replica."""
+    base = _base(spark, folder)
+    both = table(spark, folder, INCR).unionByName(table(spark, folder, INCR2))
+    valid = inc.valid_rows(both, SPEC)
+    loads = [(n, inc.prepare_increment(valid.where(F.col(SPEC.load_id) == F.lit(n)), base.schema, SPEC))
+             for n in ledger.load_ids(both, SPEC)]
+    feed, path = merge.change_feed(base, loads, SPEC), new_dir(spark, "change-feed")
+    write_table(feed, path, "parquet", "errorifexists", partition_cols=[SPEC.load_id])
+    return read_table(spark, path, "parquet", feed.schema)
+
+
+def repair_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the history after both loads as a replica without overlapping
+    versions, and beside it the accounts that stay ambiguous or closed."""
+    merged = new_dir(spark, "merged-history")
+    write_table(_history(spark, folder), merged, "parquet", "errorifexists", cluster=False)
+    rows = read_table(spark, merged, "parquet", _base(spark, folder).schema)
+    write_table(history.repair_findings(rows, spec=SPEC), new_dir(spark, "repair-findings"), "parquet", "errorifexists", cluster=False)
+    path = new_dir(spark, "repaired-history")
+    write_replica(history.repair_history(rows, spec=SPEC), path, "parquet", "errorifexists")
+    return _read_replica(spark, folder, path)
+
+
 # Steps of a merge -----------------------------------------------------------
 
 def prepare_increment(spark: SparkSession, folder: str) -> DataFrame:
