@@ -90,6 +90,15 @@ def test_near_duplicates_keep_one_of_each_group(docs):
     assert sorted(kept) == sorted(set(groups.values()))
 
 
+def test_rows_repeated_many_times_keep_their_fingerprint(spark):
+    text = sentence(random.Random(7), 200)
+    once = spark.createDataFrame([(1, text), (None, text), (2, None)], "doc_id long, text string")
+    often = once.crossJoin(spark.range(700)).drop("id").union(spark.createDataFrame([(3, text)], once.schema))
+    expected = simhash_dedup.fingerprints(once.where("doc_id = 1")).first()["fingerprint"]
+    found = sorted(map(tuple, simhash_dedup.fingerprints(often).collect()), key=str)
+    assert found == [(1, expected), (2, 0), (3, expected), (None, expected)]
+
+
 def test_close_pairs(spark):
     rng = random.Random(2)
     prints = {0, -1} | {rng.getrandbits(63) for _ in range(20)}

@@ -24,14 +24,25 @@ SHINGLE_WORDS = 3
 MAX_BITS = 3
 
 
+def each_text_once(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``id``, ``version`` (a hash of the text) and ``text``, without repeats of the first two."""
+    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"), F.col(text_col).alias("text"))
+    # Kept first: Spark then knows if the list is short, and moves only the texts that are repeated.
+    repeated = keep(texts.groupBy("id", "version").count().where("count > 1").select(
+        F.col("id").alias("same_id"), F.col("version").alias("same_version")), "repeated-texts")
+    same = F.col("id").eqNullSafe(F.col("same_id")) & (F.col("version") == F.col("same_version"))
+    return texts.join(repeated, same, "left_anti").unionByName(
+        texts.join(repeated, same, "left_semi").dropDuplicates(["id", "version"]))
+
+
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  shingle: int = SHINGLE_WORDS) -> DataFrame:
     """``id_col`` and ``fingerprint`` (long), one row per document.
 
     Null and blank texts get 0.  Rows repeated exactly count as one document.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"),
-                        runs_of_words(words(ascii_lower(F.col(text_col))), shingle).alias("runs"))
+    texts = each_text_once(docs, id_col, text_col).select(
+        "id", "version", runs_of_words(words(ascii_lower(F.col("text"))), shingle).alias("runs"))
     runs = texts.select("id", "version", F.posexplode_outer("runs").alias("pos", "run"))
     runs = runs.select("id", "version", "pos", run_text(F.col("pos"), F.col("run"), shingle).alias("shingle"))
     hashed = runs.select("id", "version", "pos", F.when(F.col("shingle").isNotNull(), F.xxhash64("shingle")).alias("h"))

@@ -26,7 +26,8 @@ def majority_bits(terms: DataFrame, keys: list[str], pos: str, term_hash: str, w
     A bit is set if the terms with that bit hold more than half the total
     weight.  Rows with a null hash cast no vote; keys without votes get 0.
     ``weight`` names a whole-number column of 0 to ``max_weight``; without it
-    each term counts once.
+    each term counts once.  Each combination of keys must have a position only
+    once: terms of many equal rows would overflow the counters of a chunk.
     """
     w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
     h = F.col(term_hash)
