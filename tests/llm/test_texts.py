@@ -179,6 +179,15 @@ def test_urls(spark):
     assert [r["rule"] for r in found][:4] == ["www.example.com/en/", "example.com/en/", "net/fr/", None]
 
 
+def test_terms_in_encoded_addresses(spark):
+    queries = ["free%20porn", "free%2Bcasino%3f", "%70orn", "u=http%3A%2F%2Fy.org%2F%3Fq%3Dfree%2520porn", "%25252525porn%2",
+               "%ADS%BET", "caf%C3%A9porn", "100%25"]
+    urls = spark.createDataFrame([(i, f"http://x.org/a%20b?{q}") for i, q in enumerate(queries)], "page_id long, url string")
+    found = url_filter.judge_urls(urls).orderBy("page_id").collect()
+    assert [(r["strict_terms"], r["soft_terms"]) for r in found] == [(1, 1), (0, 2), (1, 0), (1, 1), (1, 0), (0, 0), (0, 0), (0, 0)]
+    assert {r["path"] for r in found} == {"/a%20b"}
+
+
 def test_archives_survive_damage(spark):
     pages = [(i, f"http://x.org/{i}", f"page {i} é " * (200 if i % 2 else 1)) for i in range(6)] + [(6, None, None), (7, "u", "page 5 é " * 200)]
     path = new_dir(spark, "archive")

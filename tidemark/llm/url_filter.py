@@ -4,12 +4,15 @@ Rules for hosts and paths come first.  Where none fits, an Aho-Corasick
 automaton finds all terms of a vocabulary in the address in one pass.  A term
 counts only as a whole word, so that ``essex`` does not match ``sex``.  One
 strict term rejects a page; soft terms, harmless on their own, reject it only
-if several different ones occur.
+if several different ones occur.  Terms are looked for in the decoded address,
+as the ``%20`` of an encoded space would otherwise end in a letter or digit.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 import ahocorasick
 import pandas as pd
@@ -24,6 +27,8 @@ STRICT_TERMS = ("camgirls", "escorts", "hentai", "porn", "porno", "sexcam", "war
 # Terms that only together point to advertising, betting or adult pages.
 SOFT_TERMS = ("ads", "adult", "bet", "bonus", "casino", "click", "crack", "dating", "free", "jackpot", "keygen", "nude",
               "pills", "poker", "popup", "promo", "sex", "slots", "torrent", "track", "tracker", "viagra")
+# A percent sign encoded once or more, before the digits of another escape: an address within an address.
+NESTED = re.compile("%(?:25)+(?=[0-9A-Fa-f]{2})")
 
 
 @dataclass(frozen=True)
@@ -61,8 +66,14 @@ def fitting_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column:
     return F.coalesce(*found) if found else F.lit(None).cast("struct<verdict:string,rule:string>")
 
 
+def decoded(url: str) -> str:
+    """An address without percent escapes, also those encoded several times."""
+    return unquote(NESTED.sub("%", url)) if "%" in url else url
+
+
 def vocabulary_hits(url: Column, strict: tuple[str, ...], soft: tuple[str, ...]) -> Column:
-    """Numbers of different strict and soft terms that occur in an address as whole words."""
+    """Numbers of different strict and soft terms that occur in an address as
+    whole words, once its percent escapes are decoded."""
     terms = [(t.lower(), "strict") for t in strict] + [(t.lower(), "soft") for t in soft]
 
     @F.pandas_udf("strict int, soft int")
@@ -73,7 +84,7 @@ def vocabulary_hits(url: Column, strict: tuple[str, ...], soft: tuple[str, ...])
         automaton.make_automaton()
 
         def of(url: str | None) -> tuple[int, int]:
-            text = (url or "").lower()
+            text = decoded(url or "").lower()
             hits = {hit for end, hit in automaton.iter(text)
                     if not text[end + 1:end + 2].isalnum() and not text[max(0, end - len(hit[0])):end + 1 - len(hit[0])].isalnum()}
             return sum(k == "strict" for _, k in hits), sum(k == "soft" for _, k in hits)
