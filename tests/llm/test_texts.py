@@ -145,6 +145,13 @@ def test_languages_of_held_out_and_mixed_texts(spark):
     assert language_id.identify(both, language_id.learn(docs)).first()["switches"] == 1
 
 
+def test_without_labels_all_texts_with_letters_stay(spark):
+    texts = ["some words", "один", "12 !?", "“…”", None, "", "x " * 2000]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)] + [(None, "7", None)], "doc_id long, text string, lang string")
+    kept = [r["doc_id"] for r in language_id.with_clear_language(docs).collect()]
+    assert sorted(kept, key=str) == [0, 1, 6, None]
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(6)
     rows = [(i, "w " * rng.randint(0, 50), rng.choice(["a", "b", "c", None])) for i in range(800)] + [(900, None, "a")]

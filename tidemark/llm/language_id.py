@@ -43,6 +43,11 @@ class Model(NamedTuple):
     transitions: np.ndarray
 
 
+def any_language() -> Model:
+    """A model that takes all words for one language, so that only texts without letters have none."""
+    return Model(("any",), np.zeros((1 << FEATURE_BITS, 1), np.float32), np.zeros((1, 1)))
+
+
 def word_features(data: np.ndarray, found: Words) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a word's number and one of its features: the word itself,
     affixes and all sequences of two and three bytes, those at the edges marked as such."""
@@ -230,8 +235,11 @@ def learn(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", label
 
 def with_clear_language(docs: DataFrame, least_score: float = 1 / 3, id_col: str = "doc_id") -> DataFrame:
     """The documents in which one language has at least ``least_score`` of
-    the text.  Rows without id stay."""
-    found = identify(docs.where(F.col(id_col).isNotNull()), learn(docs, id_col), id_col)
+    the text.  Rows without id stay.
+
+    If there are no labels to learn from, all documents with letters stay.
+    """
+    found = identify(docs.where(F.col(id_col).isNotNull()), learn(docs, id_col) or any_language(), id_col)
     unclear = found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < least_score)).select(id_col)
     # Kept first: Spark then knows that few documents go, and needn't move the texts.
     return docs.join(keep(unclear, "unclear"), id_col, "left_anti").select(docs.columns)
