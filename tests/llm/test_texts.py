@@ -132,6 +132,16 @@ def test_contaminated_documents(spark):
     assert sorted(r[0] for r in decontamination.without_benchmarks(docs, items).collect()) == [3, 4, 5, 6]
 
 
+def test_short_items_are_found_whole(spark):
+    rng = random.Random(8)
+    items = [sentence(rng, n) for n in range(3, 13)]
+    changed = [" ".join([*t.split()[:-1], "CHANGED"]) for t in items[:-2]]
+    texts = [f"{sentence(rng, 20)} {t.upper()}? {sentence(rng, 20)}" for t in items] + items + changed
+    found = decontamination.overlaps(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                     spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert sorted(map(tuple, found.collect())) == sorted((i + k, i, i + 3) for i in range(2, 10) for k in (0, 10))
+
+
 def test_languages_of_held_out_and_mixed_texts(spark):
     rng = random.Random(5)
     make = lambda parts: " ".join("".join(rng.choice(parts) for _ in range(rng.randint(1, 3))) for _ in range(40))

@@ -26,6 +26,8 @@ LEAST_EQUAL = 11      # of these, so many must be equal in place (0.8 of them, r
 # Words that each seed looks at, counted from the first.  Of any 13 words with
 # up to two replaced, at least one seed at one place meets none of the replaced ones.
 MASKS = ((0, 1, 3, 4, 5, 6), (0, 1, 2, 4, 7, 8))
+LEAST_ITEM = 5        # words of the shortest item that is looked for; fewer are too often a common phrase
+SHORT_MASK = tuple(range(LEAST_ITEM))     # for items too short for the first mask, which must occur unchanged
 # A word is a run of letters, digits and bytes of other scripts; A to Z count as a to z.
 IN_WORD = byte_class((48, 57), (65, 90), (97, 122), (128, 255))
 LOWER = np.arange(256, dtype=np.uint8) + 32 * byte_class((65, 90)).astype(np.uint8)
@@ -35,7 +37,7 @@ AROUND = OVERLAP - 1
 def seeds(docs: DataFrame, id_col: str, text_col: str, only: np.ndarray | None = None) -> DataFrame:
     """Seed hashes of all texts: ``id``, ``seed``, and ``near``, the hashes of
     the words around (0 where the text has none).  ``only`` is a filter of
-    the seeds that matter."""
+    the seeds that matter; without it, only short texts get seeds of :data:`SHORT_MASK`."""
     kind = docs.schema[id_col].dataType.simpleString()
     shared = docs.sparkSession.sparkContext.broadcast(only) if only is not None else None
 
@@ -50,8 +52,10 @@ def seeds(docs: DataFrame, id_col: str, text_col: str, only: np.ndarray | None =
                 place = np.arange(n) + found.text * (OVERLAP + AROUND) + AROUND
                 line = np.zeros(n + (len(offsets) + 1) * (OVERLAP + AROUND) + AROUND, np.uint64)
                 line[place] = hashes | np.uint64(1)
-                for m, mask in enumerate(MASKS):
-                    seed, whole = np.full(n, m, np.uint64), np.ones(n, bool)
+                short = np.bincount(found.text, minlength=len(offsets) - 1)[found.text] <= max(MASKS[0])
+                for m, mask in enumerate((*MASKS, SHORT_MASK)):
+                    seed = np.full(n, m, np.uint64)
+                    whole = short.copy() if m == len(MASKS) and not shared else np.ones(n, bool)
                     for at in mask:
                         word = line[place + at]
                         whole &= word != 0
@@ -73,9 +77,9 @@ def overlaps(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col
     ``id_col``, ``item_id_col`` and ``equal_words``, the most words found equal in place
     among any :data:`OVERLAP` in a row.
 
-    A pair is reported from :data:`LEAST_EQUAL` equal words on.  Null and
-    short texts contain and match nothing; an item without id is reported with a null.
-    Items shorter than a passage match if all of :data:`LEAST_EQUAL` words are there.
+    A pair is reported from :data:`LEAST_EQUAL` equal words on.  Items of fewer
+    words, down to :data:`LEAST_ITEM`, are reported if all their words occur in a row.
+    Null texts and still shorter items match nothing; an item without id is reported with a null.
     """
     wanted = seeds(items, item_id_col, item_text_col).groupBy("seed", "near").agg(F.collect_set("id").alias("items"),
                                                                                   F.max(F.col("id").isNull()).alias("nameless"))
@@ -86,10 +90,11 @@ def overlaps(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col
     def equal_words(a: pd.Series, b: pd.Series) -> pd.Series:
         x, y = (np.frombuffer(b"".join(s), np.uint64).reshape(-1, 2 * AROUND + OVERLAP) for s in (a, b))
         same = np.cumsum(np.pad((x == y) & (x != 0), ((0, 0), (1, 0))), 1)
-        return pd.Series((same[:, OVERLAP:] - same[:, :-OVERLAP]).max(1))
+        most = (same[:, OVERLAP:] - same[:, :-OVERLAP]).max(1)
+        return pd.Series(np.where(most >= np.minimum((y != 0).sum(1), LEAST_EQUAL), most, 0))
 
     found = hits.join(wanted, "seed").select("id", "items", "nameless", equal_words("text_near", "near").alias("equal_words"))
-    found = found.where(F.col("equal_words") >= LEAST_EQUAL)
+    found = found.where("equal_words > 0")
     ids = F.when(F.col("nameless"), F.concat("items", F.array(F.lit(None)))).otherwise(F.col("items"))
     pairs = found.select("id", F.explode(ids).alias("item"), "equal_words").groupBy("id", "item").agg(
         F.max("equal_words").alias("equal_words"))
