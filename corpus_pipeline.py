@@ -20,7 +20,11 @@ SHARDS = 24
 
 
 def keep_clear_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters and those in which no language has a third of the text."""
+    """Drop documents without letters and those in which no language has a third of the text.
+
+    With up to three languages one always has a third, and with four only
+    almost even mixes of all have none, so little more than texts without letters goes.
+    """
     return with_clear_language(docs)
 
 

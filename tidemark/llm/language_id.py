@@ -237,7 +237,9 @@ def with_clear_language(docs: DataFrame, least_score: float = 1 / 3, id_col: str
     """The documents in which one language has at least ``least_score`` of
     the text.  Rows without id stay.
 
-    If there are no labels to learn from, all documents with letters stay.
+    With few languages the default removes little more than texts without
+    letters, as the best of up to three always has a third.  If there are no
+    labels to learn from, all documents with letters stay.
     """
     found = identify(docs.where(F.col(id_col).isNotNull()), learn(docs, id_col) or any_language(), id_col)
     unclear = found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < least_score)).select(id_col)
