@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import random
 import re
 from collections import Counter
@@ -221,6 +222,18 @@ def test_archives_survive_damage(spark):
     assert {r["record_id"] for r in rest if "record_id" in r} >= {r["record_id"] for r in sound[3:-1]}
 
 
+def test_a_damaged_gzip_member_keeps_its_sound_records():
+    # Made up for the test: records of one member, one of them with a wrong length.
+    record = lambda i, size=4: b"WARC/1.0\r\nWARC-Record-ID: %d\r\nContent-Length: %d\r\n\r\ntext\r\n\r\n" % (i, size)
+    told = lambda data: [r.get("record_id", "gap") for r in warc.salvage(data)]
+    assert told(gzip.compress(record(0) + record(1, 9) + record(2)) + gzip.compress(record(3))) == ["0", "gap", "2", "3"]
+    whole = gzip.compress(b"".join(map(record, range(50))), 0)
+    assert told(whole) == [str(i) for i in range(50)]
+    assert told(whole[:-100]) == [*map(str, range(48)), "gap"]
+    assert told(whole[:-4]) == [*map(str, range(50)), "gap"]
+    assert told(gzip.compress(record(0, 9))) == ["gap"]
+
+
 def test_empty_tables(none):
     assert suffix_dedup.without_repeated_strings(none).count() == 0
     assert substring_index.without_repeated_passages(none).count() == 0

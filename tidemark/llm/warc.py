@@ -84,16 +84,14 @@ class Damaged(ValueError):
     """A record that fails a check."""
 
 
-def _member(data: memoryview, start: int) -> tuple[bytes, int]:
-    """Content and end of the gzip member at ``start``."""
+def _member(data: memoryview, start: int) -> tuple[bytes, int, str]:
+    """Content and end of the gzip member at ``start``, and a problem if its end is cut off."""
     unzip = zlib.decompressobj(31)
     try:
         content = unzip.decompress(data[start:])
     except zlib.error as e:
         raise Damaged(f"gzip: {e}") from None
-    if not unzip.eof:
-        raise Damaged("gzip: member is cut off")
-    return content, len(data) - len(unzip.unused_data)
+    return content, len(data) - len(unzip.unused_data), "" if unzip.eof else "gzip: member is cut off"
 
 
 def _digest_matches(given: str, payload: bytes) -> bool:
@@ -137,31 +135,34 @@ def _record(data: bytes, start: int) -> tuple[dict, int]:
             "payload_bytes": size if kind == "revisit" else len(block), "payload": None if kind == "revisit" else block}, stop + 4
 
 
-def _unit(data: bytes, start: int) -> tuple[list[dict], int]:
-    """The records of the gzip member at ``start``, or the plain record there."""
-    if data[start:start + 3] != b"\x1f\x8b\x08":
+def _unit(data: bytes, start: int, starts: re.Pattern) -> tuple[list[dict], int]:
+    """The plain record at ``start``, or the records and gaps of the gzip member there."""
+    if starts is VERSION or data[start:start + 3] != b"\x1f\x8b\x08":
         record, stop = _record(data, start)
         return [record], stop
-    content, stop = _member(memoryview(data), start)
-    records, at = [], 0
-    while at < len(content):
-        record, at = _record(content, at)
-        records.append(record)
-    return records, stop
+    content, stop, problem = _member(memoryview(data), start)
+    found = [{k: v for k, v in r.items() if k not in ("start", "length")} for r in salvage(content, VERSION)]
+    if problem:
+        found = [*(found[:-1] if found and "problem" in found[-1] else found), {"problem": problem}]
+    if found and all("problem" in r for r in found):
+        raise Damaged(found[0]["problem"])
+    return found, stop
 
 
-def salvage(data: bytes) -> Iterator[dict]:
+def salvage(data: bytes, starts: re.Pattern = STARTS) -> Iterator[dict]:
     """All sound records of an archive, each with its ``start`` and
     ``length``, and for each stretch that gives none a gap: the same fields
-    with the first ``problem`` found there.  Together they cover every byte."""
+    with the first ``problem`` found there.  Together they cover every byte.
+    Records and gaps within a gzip member have the start and length of the member.
+    ``starts`` tells where to go on after damage."""
     at, gap, problem = 0, None, ""
     while at < len(data):
         try:
-            records, stop = _unit(data, at)
+            records, stop = _unit(data, at, starts)
         except Damaged as e:
             if gap is None:
                 gap, problem = at, str(e)
-            following = STARTS.search(data, at + 1)
+            following = starts.search(data, at + 1)
             at = following.start() if following else len(data)
             continue
         if gap is not None:
