@@ -10,6 +10,9 @@
 * :mod:`tidemark.llm.warc` -- web archives: writing, and reading that survives damage.
 * :mod:`tidemark.llm.mixing` -- how many copies of each document meet target weights of sources.
 * :mod:`tidemark.llm.sharding` -- uniform shuffle into shards of exact sizes.
+* :mod:`tidemark.llm.spelling` -- words with their likely misspellings.
+* :mod:`tidemark.llm.manifest` -- hash trees that prove which documents a dataset holds.
+* :mod:`tidemark.llm.quality` -- quality of texts, learned from labels.
 """
 
 import sys

@@ -51,6 +51,25 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, np.n
         first = last
 
 
+def pieces(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Like :func:`slices`, but a text longer than ``size`` comes as several
+    parts with the same number, cut at blanks (between characters where a
+    part has none), so that no text has to be worked on in one piece."""
+    for first, data, offsets in slices(texts, size):
+        begin = 0
+        while len(data) - begin > size and len(offsets) == 2:
+            end = begin + size
+            blank = np.flatnonzero(~NOT_BLANK[data[begin:end]])
+            if len(blank):
+                end = begin + int(blank[-1]) + 1
+            else:
+                while data[end] & 0xC0 == 0x80:
+                    end -= 1
+            yield first, data[begin:end], np.array([0, end - begin])
+            begin = end
+        yield first, data[begin:], offsets if begin == 0 else np.array([0, len(data) - begin])
+
+
 def words(data: np.ndarray, offsets: np.ndarray, of_word: np.ndarray = NOT_BLANK) -> Words:
     """Maximal runs of bytes that ``of_word`` allows."""
     inside = of_word[data]

@@ -18,15 +18,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.arrays import Hasher, Words, byte_class, mixed, slices, words
+from tidemark.llm.arrays import Hasher, Words, byte_class, mixed, pieces, words
 from tidemark.llm.tables import keep, table
 
 SAMPLE_TEXTS = 500           # labelled texts to learn from, for each language
-SAMPLE_BYTES = 4000          # of each of them, at most
+STRETCHES, STRETCH_CHARS = 8, 500    # taken from all over each of them; shorter texts are taken whole
 FEATURE_BITS = 17
 CHAIN = 48                   # words of a training sequence
 CHAINS = 3000
-STRETCH = (2, 24)            # words of one language in a row, in training sequences
+SWITCH = (2, 24)             # words of one language in a row, in training sequences
 ROUNDS = 40
 BLOCK, MARGIN = 512, 32      # words labelled at once, and neighbours on each side that still influence them
 UNKNOWN = "und"
@@ -115,7 +115,7 @@ def fit(texts: list[str], labels: list[str], seed: int = 5) -> Model | None:
         t = 0
         while t < CHAIN:
             i = present[rng.integers(len(present))]
-            n = min(int(rng.integers(*STRETCH)), CHAIN - t, len(of_language[i]))
+            n = min(int(rng.integers(*SWITCH)), CHAIN - t, len(of_language[i]))
             at = rng.integers(len(of_language[i]) - n + 1)
             token[t:t + n, c], truth[t:t + n, c] = same[of_language[i][at:at + n]], i
             t += n
@@ -142,6 +142,14 @@ def fit(texts: list[str], labels: list[str], seed: int = 5) -> Model | None:
     return Model(languages, weights[0].astype(np.float32), weights[1])
 
 
+def spread_sample(text: Column) -> Column:
+    """Stretches at equal distances over the whole text, without the words cut at their ends."""
+    room = F.length(text) - STRETCH_CHARS
+    parts = [text.substr((F.floor(room * i / (STRETCHES - 1)) + 1).cast("int"), F.lit(STRETCH_CHARS)) for i in range(STRETCHES)]
+    whole = [F.regexp_replace(p, r"^\S+\s|\s\S+$", " ") for p in parts]
+    return F.when(F.length(text) > STRETCHES * STRETCH_CHARS, F.concat_ws(" ", *whole)).otherwise(text)
+
+
 def labelled_sample(docs: DataFrame, id_col: str, text_col: str, label_col: str) -> tuple[list[str], list[str]]:
     """About :data:`SAMPLE_TEXTS` texts of each language, picked by a hash of the id."""
     usable = docs.where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull())
@@ -151,7 +159,7 @@ def labelled_sample(docs: DataFrame, id_col: str, text_col: str, label_col: str)
     share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, SAMPLE_TEXTS / n))])
     draw = F.pmod(F.xxhash64(F.lit("sample"), id_col), F.lit(1 << 30)) / F.lit(float(1 << 30))
     rows = usable.where(draw < F.element_at(share, F.col(label_col))).select(
-        id_col, F.substring(text_col, 1, SAMPLE_BYTES), F.col(label_col).cast("string"))
+        id_col, spread_sample(F.col(text_col)), F.col(label_col).cast("string"))
     rows = sorted(rows.collect(), key=lambda r: (r[0] is None, r[0], r[1]))
     return [r[1] for r in rows], [r[2] for r in rows]
 
@@ -200,25 +208,32 @@ def identify(docs: DataFrame, model: Model | None, id_col: str = "doc_id", text_
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value and Model(*shared.value)
         for batch in batches:
-            for first, data, offsets in slices(batch.column(1), 4 << 20):
-                count = len(offsets) - 1
-                language, score = np.full(count, UNKNOWN, object), np.zeros(count)
-                switches = np.zeros(count, np.int32)
-                found = words(data, offsets, LETTERS)
-                if model and len(found.start):
-                    belief = word_probabilities(data, found, model)
-                    shares = _sums(found.text, belief * (found.end - found.start)[:, None], count)
-                    total, best = shares.sum(1), belief.argmax(1)
-                    plain = np.bincount(found.text, np.add.reduceat(ASCII_LETTERS[data], found.start), count) > 0
-                    for i in np.flatnonzero((total > 0) & ~plain):   # other bytes may be signs rather than letters
-                        plain[i] = any(map(str.isalpha, data[offsets[i]:offsets[i + 1]].tobytes().decode("utf-8", "replace")))
-                    language[plain] = np.array(model.languages, object)[shares[plain].argmax(1)]
-                    score[plain] = np.minimum(shares[plain].max(1) / total[plain], 1.0)
-                    changed = (best[1:] != best[:-1]) & (found.text[1:] == found.text[:-1])
-                    switches += np.bincount(found.text[1:][changed], minlength=count).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, count), pa.array(language, pa.string()),
-                                                  pa.array(score), pa.array(switches)],
-                                                 [id_col, "lang_pred", "score", "switches"])
+            count = batch.num_rows
+            shares, total = np.zeros((count, len(model.languages) if model else 1)), np.zeros(count)
+            plain, switches, last = np.zeros(count, bool), np.zeros(count, np.int32), (-1, -1)
+            for first, data, offsets in pieces(batch.column(1)):
+                found, n = words(data, offsets, LETTERS), len(offsets) - 1
+                if not model or not len(found.start):
+                    continue
+                belief = word_probabilities(data, found, model)
+                part = _sums(found.text, belief * (found.end - found.start)[:, None], n)
+                lettered = np.bincount(found.text, np.add.reduceat(ASCII_LETTERS[data], found.start), n) > 0
+                for i in np.flatnonzero((part.sum(1) > 0) & ~lettered):   # other bytes may be signs rather than letters
+                    lettered[i] = any(map(str.isalpha, data[offsets[i]:offsets[i + 1]].tobytes().decode("utf-8", "replace")))
+                shares[first:first + n] += part
+                total[first:first + n] += part.sum(1)
+                plain[first:first + n] |= lettered
+                best, text = belief.argmax(1), first + found.text
+                changed = (best[1:] != best[:-1]) & (text[1:] == text[:-1])
+                switches[first:first + n] += np.bincount(found.text[1:][changed], minlength=n).astype(np.int32)
+                switches[text[0]] += last[0] == text[0] and last[1] != best[0]      # a long text comes in several parts
+                last = (text[-1], best[-1])
+            language, score = np.full(count, UNKNOWN, object), np.zeros(count)
+            if model:
+                language[plain] = np.array(model.languages, object)[shares[plain].argmax(1)]
+                score[plain] = np.minimum(shares[plain].max(1) / total[plain], 1.0)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(language, pa.string()), pa.array(score), pa.array(switches)],
+                                             [id_col, "lang_pred", "score", "switches"])
 
     return docs.select(id_col, text_col).mapInArrow(label, f"`{id_col}` {kind}, lang_pred string, score double, switches int")
 
@@ -233,12 +248,12 @@ def learn(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", label
     return fit(*labelled_sample(docs.where(~held_out(id_col)), id_col, text_col, label_col))
 
 
-def with_clear_language(docs: DataFrame, least_score: float = 1 / 3, id_col: str = "doc_id") -> DataFrame:
+def with_clear_language(docs: DataFrame, least_score: float = 0.5, id_col: str = "doc_id") -> DataFrame:
     """The documents in which one language has at least ``least_score`` of
     the text.  Rows without id stay.
 
-    With few languages the default removes little more than texts without
-    letters, as the best of up to three always has a third.  If there are no
+    By default texts without letters go, and those so mixed that no language
+    makes up half of them.  If there are no
     labels to learn from, all documents with letters stay.
     """
     found = identify(docs.where(F.col(id_col).isNotNull()), learn(docs, id_col) or any_language(), id_col)

@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import keep, table
+from tidemark.llm.tables import document_key, free_name, keep, one_of_each, table
 from tidemark.llm.words import word_count
 
 ROUNDING_BINS = 4096
@@ -151,13 +151,17 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), epochs: float =
     return mixed.join(F.broadcast(facts), F.col("source").eqNullSafe(F.col("name"))).drop("name")
 
 
-def repeat_documents(docs: DataFrame, id_col: str = "doc_id", **how) -> DataFrame:
+def repeat_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **how) -> DataFrame:
     """The mixed corpus: each document as often as the mix takes it.  Rows
-    without id can't be counted out and stay once."""
-    known = docs.where(F.col(id_col).isNotNull())
-    copies = mix(known, id_col=id_col, **how).where("copies > 0").select(F.col("doc_id").alias("_id"), "copies").distinct()
-    taken = known.join(copies, F.col(id_col) == F.col("_id")).withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies")))
-    return taken.select(*docs.columns).unionByName(docs.where(F.col(id_col).isNull()))
+    without id can't be counted out and stay once.  Of rows that repeat an id
+    and its text, one is taken as often as all of them together."""
+    key, times = free_name(docs, "key"), free_name(docs, "times")
+    keyed = docs.withColumn(key, document_key(id_col, text_col))
+    known = keyed.where(F.col(key).isNotNull())
+    copies = mix(known, id_col=key, text_col=text_col, **how).groupBy(F.col("doc_id").alias(key)).agg(
+        F.sum("copies").cast("int").alias(times)).where(F.col(times) > 0)
+    taken = one_of_each(known, key).join(copies, key).withColumn(times, F.explode(F.sequence(F.lit(1), times)))
+    return taken.select(docs.columns).unionByName(keyed.where(F.col(key).isNull()).select(docs.columns))
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,6 +30,27 @@ def piece_sizes(rows: int, shards: int, pieces: int) -> np.ndarray:
     return split(split(np.array(rows), shards), pieces).ravel()
 
 
+def drawn_good(rng: np.random.Generator, good: int, bad: int, draws: int) -> int:
+    """How many of ``draws`` rows taken at random from ``good`` and ``bad`` ones are good.
+
+    numpy draws this for less than 1e9 rows on each side.  From more rows, each is first taken
+    with the same chance, then the surplus is put back, or what is missing is
+    taken from the rest: again such a draw, of about the square root as many rows.
+    """
+    if max(good, bad) < 10**9:
+        return int(rng.hypergeometric(good, bad, draws))
+    if draws <= 50:
+        found = 0
+        for i in range(draws):
+            found += rng.integers(good + bad - i) < good - found
+        return int(found)
+    chance = draws / (good + bad)
+    x, y = int(rng.binomial(good, chance)), int(rng.binomial(bad, chance))
+    if x + y > draws:
+        return x - drawn_good(rng, x, y, x + y - draws)
+    return x + drawn_good(rng, good - x, bad - y, draws - x - y)
+
+
 def draw_counts(blocks: np.ndarray, pieces: np.ndarray, seed: int) -> np.ndarray:
     """How many rows of each block go to each piece; rows sum to ``blocks``, columns to ``pieces``."""
     rng, left = np.random.default_rng(seed), pieces.astype(np.int64).copy()
@@ -40,8 +61,7 @@ def draw_counts(blocks: np.ndarray, pieces: np.ndarray, seed: int) -> np.ndarray
             if rows == 0:
                 break
             left_rows -= left[j]
-            # numpy draws exactly up to 1e9 rows on a side
-            n = rng.hypergeometric(left[j], left_rows, rows) if left_rows else rows
+            n = drawn_good(rng, int(left[j]), left_rows, int(rows)) if left_rows else rows
             counts[i, j], rows = n, rows - n
         left -= counts[i]
     return counts

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
-from tidemark.llm.tables import keep, table
+from tidemark.llm.tables import document_key, free_name, keep, one_of_each, table
 from tidemark.llm.votes import differing_bits, hex_digits, majority_bits
 from tidemark.llm.words import ascii_lower, run_text, runs_of_words, words
 
@@ -94,14 +94,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def first_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without near copies: of each group the one with the
-    smallest id stays, once.  Rows without id stay, as nothing can name them."""
-    groups = near_duplicates(docs.where(F.col(id_col).isNotNull()), id_col, text_col)
-    # Both lists are kept first: Spark then knows if they are short, and needn't move the texts.
-    copies = keep(groups.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct(), "copies")
-    repeated = keep(docs.groupBy(id_col).count().where(F.col(id_col).isNotNull() & (F.col("count") > 1)).select(id_col), "repeated")
-    left = docs.join(copies, id_col, "left_anti").select(docs.columns)
-    return left.join(repeated, id_col, "left_anti").select(docs.columns).unionByName(
-        left.join(repeated, id_col, "left_semi").dropDuplicates([id_col]).select(docs.columns))
+    smallest id stays, once.  Rows without id stay, as nothing can name them.
+    Different texts under one id are documents of their own."""
+    key = free_name(docs, "key")
+    keyed = docs.withColumn(key, document_key(id_col, text_col))
+    groups = near_duplicates(keyed.where(F.col(key).isNotNull()), key, text_col)
+    # Kept first: Spark then knows if the list is short, and needn't move the texts.
+    copies = keep(groups.where(F.col(key) != F.col("component_id")).select(key).distinct(), "copies")
+    return one_of_each(keyed.join(copies, key, "left_anti").select(keyed.columns), key).select(docs.columns)
 
 
 def group_documents(spark: SparkSession, folder: str) -> DataFrame:

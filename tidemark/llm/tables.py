@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.sources.scratch import new_dir
 
@@ -18,3 +19,24 @@ def keep(df: DataFrame, label: str) -> DataFrame:
     path = new_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def document_key(id_col: str, text_col: str) -> Column:
+    """What tells documents apart even if several share an id: the id and a hash of the text.  Null without id."""
+    return F.when(F.col(id_col).isNotNull(), F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version")))
+
+
+def one_of_each(df: DataFrame, key: str) -> DataFrame:
+    """``df`` with one row for each value of ``key``; rows without a key all stay."""
+    # Kept first: Spark then knows if the list is short, and moves only the rows that are repeated.
+    repeated = keep(df.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").select(key), "repeated")
+    return df.join(repeated, key, "left_anti").select(df.columns).unionByName(
+        df.join(repeated, key, "left_semi").dropDuplicates([key]).select(df.columns))
