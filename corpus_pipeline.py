@@ -20,31 +20,37 @@ SHARDS = 24
 
 
 def keep_clear_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters and those in which no language has a third of the text.
+    """Drop documents without letters and those in which no language has half of the text.
 
-    With up to three languages one always has a third, and with four only
-    almost even mixes of all have none, so little more than texts without letters goes.
+    Null and empty texts go with them; rows without id stay.  Rows that share an id stay or go together.
     """
     return with_clear_language(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies, the one with the smallest id.
+
+    Blank texts are copies of each other; rows without id stay.
+    """
     return first_of_each_group(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that contain passages of the benchmarks."""
+    """Drop documents that contain passages of the benchmarks; null and empty texts contain none."""
     return without_benchmarks(docs, table(spark, folder, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat and leave out documents until the sources meet their weights."""
+    """Repeat and leave out documents until the sources meet their weights.
+
+    Documents without source are a source of their own; rows without id stay once.
+    """
     return repeat_documents(docs)
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Shuffle the corpus into shards of equal row counts; adds ``shard`` and ``slot``."""
+    """Shuffle the corpus into shards of equal row counts; adds ``shard`` and
+    ``slot``, in place of columns of these names."""
     return shuffle_into_shards(docs, SHARDS)
 
 
