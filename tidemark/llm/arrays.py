@@ -82,17 +82,27 @@ def words(data: np.ndarray, offsets: np.ndarray, of_word: np.ndarray = NOT_BLANK
     return Words(start, end, np.searchsorted(offsets, start, side="right") - 1)
 
 
-_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+class Powers:
+    """Powers of the base and of its inverse modulo 2**64, made where they are
+    needed: functions that are sent to executors take them along empty."""
 
+    def __init__(self):
+        self.made = [np.ones(1, np.uint64)] * 2
 
-def _powers_up_to(n: int) -> list[np.ndarray]:
-    """Powers of the base and of its inverse modulo 2**64."""
-    if len(_powers[0]) < n:
-        for i, base in enumerate((BASE, pow(BASE, -1, 1 << 64))):
-            steps = np.full(max(n, 2 * SLICE_BYTES), base, np.uint64)
-            steps[0] = 1
-            _powers[i] = np.cumprod(steps, dtype=np.uint64)
-    return _powers
+    def __reduce__(self):
+        return Powers, ()
+
+    def up_to(self, n: int) -> list[np.ndarray]:
+        if len(self.made[0]) < n:
+            self.made = []
+            for base in (BASE, pow(BASE, -1, 1 << 64)):
+                steps = np.full(max(n, 2 * SLICE_BYTES), base, np.uint64)
+                steps[0] = 1
+                self.made.append(np.cumprod(steps, dtype=np.uint64))
+        return self.made
+
+
+_powers = Powers()
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
@@ -106,7 +116,7 @@ class Hasher:
     """Hashes of any stretches of a sequence, each in constant time."""
 
     def __init__(self, values: np.ndarray):
-        up, self.down = _powers_up_to(len(values) + 1)
+        up, self.down = _powers.up_to(len(values) + 1)
         self.sums = np.zeros(len(values) + 1, np.uint64)
         np.cumsum((values.astype(np.uint64) + np.uint64(1)) * up[:len(values)], out=self.sums[1:])
 
