@@ -134,7 +134,7 @@ def spelling_variants(words: DataFrame, column: str = "word", least_length: int
     ``n`` (occurrences), ``n_near`` (near words) and ``form_n``.  Null words are left out.
     """
     counts = words.where(F.length(column) >= least_length).groupBy(F.col(column).alias("word")).agg(F.count("*").alias("n"))
-    counts = counts.where(F.col("n") >= least_count).withColumn("back", F.reverse("word"))
+    counts = keep(counts.where(F.col("n") >= least_count).withColumn("back", F.reverse("word")), "word-counts")
     ahead = numbered_prefixes(counts, "word", ["word", "n", "back"])
     tails = numbered_prefixes(counts, "back", ["word"]).select("word", F.col("nodes").alias("tails"))
     vocabulary = keep(ahead.withColumnRenamed("nodes", "heads").join(tails, "word"), "vocabulary")
