@@ -118,7 +118,7 @@ def manifest(docs: DataFrame, fields: Sequence[str] = FIELDS, id_col: str = "doc
     leaves = docs.select(F.coalesce(F.concat(F.lit("="), qcol(tree_col).cast("string")), F.lit("")).alias("tree"),
                          F.struct(qcol(id_col).alias("id"), *[qcol(c) for c in carry]).alias("item"),
                          record_digest([qcol(c) for c in fields]).alias("digest")).withColumn("id", F.col("item.id"))
-    levels, tops = climb(numbered(leaves, "tree", ["id", "digest"]).drop("id"), arity)
+    levels, tops = climb(numbered(keep(leaves, "leaves"), "tree", ["id", "digest"]).drop("id"), arity)
     subroots = keep(_all(tops), "subroots")
     upper = numbered(subroots.select(F.lit(0).alias("tree"), F.col("tree").alias("name"), "digest"), "tree", ["name"])
     upper_levels, upper_tops = climb(upper, arity)
