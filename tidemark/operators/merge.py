@@ -75,6 +75,14 @@ def _matched_flags(touched: DataFrame, keys: DataFrame, spec: Scd2Spec) -> DataF
     return touched.join(k, spec.version_key, "left").withColumn(_MATCHED, F.coalesce(F.col(_MATCHED), F.lit(False)))
 
 
+def effects_by_month(target: DataFrame, keys: DataFrame, spec: Scd2Spec = DEFAULT_SPEC) -> dict:
+    """For each start month of ``target`` (open rows) how many rows a closing
+    key matches and how many stay.  Reads key columns only; the result is bounded by the calendar."""
+    narrow = target.select(*[qcol(c) for c in spec.version_key], qcol(spec.from_month))
+    flags = _matched_flags(narrow, keys, spec).groupBy(spec.from_month)
+    return {r[0]: (r[1], r[2]) for r in flags.agg(F.count_if(F.col(_MATCHED)), F.count_if(~F.col(_MATCHED))).collect()}
+
+
 def emptied_partitions(target: DataFrame, keys: DataFrame, months: Sequence, spec: Scd2Spec = DEFAULT_SPEC) -> DataFrame:
     """Touched open partitions in which every row is matched by a closing key.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, DoubleType, StructField, StructType
 
 from tidemark.sources import files
-from tidemark.sources.tables import DEFAULT_CODEC, check_format, read_table, write_replica
+from tidemark.sources.tables import DEFAULT_CODEC, check_format, read_table, record_schema, write_replica
 from tidemark.spec import DEFAULT_SPEC, Scd2Spec
 
 
@@ -43,6 +43,7 @@ def initial_load(
     _refuse_same(spark, source, destination)
     snapshot = read_table(spark, source, source_fmt)
     write_replica(snapshot, destination, fmt, "overwrite", codec, spec)
+    record_schema(spark, destination, snapshot.schema, spec)
     return destination
 
 

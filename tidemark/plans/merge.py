@@ -2,66 +2,74 @@
 
 Both strategies start alike:
 
-1. check the replica's layout and the increment's columns (no write yet);
-2. quarantine invalid increment rows, keep the valid ones prepared in the
+1. finish what a stopped merge has left (see below);
+2. check the replica's layout and the increment's columns;
+3. quarantine invalid increment rows, keep the valid ones prepared in the
    replica's columns;
-3. persist the closing keys (version key and start month) and collect the
-   touched start months -- a list bounded by the calendar;
-4. anti join the open rows of those months (a partition-pruned scan) with
-   the closing keys: the survivors.
-
-They differ in how they write:
-
-* ``dynamic`` (default): dynamically overwrite the touched partitions that
-  still have survivors, delete the touched partitions left without any (found
-  by a key-only anti join before the overwrite), then append the increment.
-* ``staged``: write survivors plus increment to a fresh stage, delete every
-  touched open partition, move the stage's files into the replica, remove
-  the stage.  Progress is logged after each step, so a stopped merge can be
-  resumed; the stage is kept until the move has finished.  Suited to object
-  stores whose committers cannot overwrite partitions dynamically.
-
-Neither is atomic on plain files: there must be a single writer and no
-reader while a merge runs.  Closed partitions and untouched open partitions
-are only ever appended to.  Rerunning a merge appends its rows again; use
-:mod:`tidemark.plans.ledger` for load-level idempotence.
+4. persist the closing keys and count, from the key columns of the touched
+   open partitions, how many rows each of them loses;
+5. list the files of the partitions that gain rows, then set those that lose
+   rows aside, one directory each.
+
+They differ in how they write the survivors (an anti join of the rows set
+aside with the closing keys) and the increment:
+
+* ``dynamic`` (default): append both to the replica in one write.
+* ``staged``: write both to a stage before anything is set aside, then move
+  it in.  Suited to storage on which a failed write may leave files behind.
+
+Neither is atomic on plain files: there must be a single writer and no reader
+while a merge runs.  But a merge may stop at any point.  The next one, whatever its
+strategy, first completes a merge whose rows are staged, and takes back one that
+stopped while it was writing, so that no merge ever works on half of another.
+With ``keep_undo`` the partitions set aside are kept and :func:`undo_merge` restores them.
+
+Partitions that lose no row are only appended to.  Rerunning a merge appends
+its rows again unless it is named; use :mod:`tidemark.plans.ledger` for loads.
 """
 
 from __future__ import annotations
 
+import json
 import logging
+import time
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tidemark.operators.increment import (
-    closing_keys,
-    invalid_rows,
-    prepare_increment,
-    require_columns,
-    valid_rows,
-)
-from tidemark.operators.merge import collect_months, surviving_open_rows, union_versions
+from tidemark.operators.increment import closing_keys, invalid_rows, prepare_increment, require_columns, valid_rows
+from tidemark.operators.merge import collect_months, effects_by_month, surviving_open_rows, union_versions
 from tidemark.plans.progress import ProgressLog
-from tidemark.sources import files
+from tidemark.sources import files, tables
 from tidemark.sources.layout import require_layout
-from tidemark.sources.scratch import new_dir, unique_child
-from tidemark.sources import tables
-from tidemark.sources.tables import DEFAULT_CODEC, write_replica, write_table
+from tidemark.sources.scratch import unique_child
+from tidemark.sources.tables import DEFAULT_CODEC, STATE_DIR, write_replica, write_table
 from tidemark.spec import DEFAULT_SPEC, Scd2Spec
 
 log = logging.getLogger(__name__)
 
-STATE_DIR = "_tidemark/merges"
+RUNNING, FINISHED = f"{STATE_DIR}/running", f"{STATE_DIR}/merges"
+QUARANTINE = "quarantine"
+STEPS = ("started", "staged", "dropped", "moved", "done")
 
 
 class MergeStopped(RuntimeError):
     """Raised when a merge is asked to stop after a given step."""
 
 
+class CountMismatch(RuntimeError):
+    """A partition doesn't hold the rows that the merge should have left in it."""
+
+
+class UndoError(RuntimeError):
+    pass
+
+
 @dataclass
 class MergeReport:
     replica: str
@@ -69,9 +77,9 @@ class MergeReport:
     touched_months: list = field(default_factory=list)
     emptied_months: list = field(default_factory=list)
     quarantine: str | None = None
-    stage: str | None = None
     merge_id: str | None = None
     steps: list = field(default_factory=list)
+    numbers: dict = field(default_factory=dict)
 
 
 def replica_schema(spark: SparkSession, path: str, fmt: str, schema: StructType | None = None,
@@ -92,17 +100,6 @@ def replica_schema(spark: SparkSession, path: str, fmt: str, schema: StructType
     return schema
 
 
-def touched_target(spark: SparkSession, replica: str, fmt: str, schema: StructType, months, spec: Scd2Spec) -> DataFrame:
-    """The open partitions of the touched months, read by directory: a merge
-    lists and reads only what it rewrites, however many partitions the
-    replica has."""
-    return tables.read_partitions(spark, replica, fmt, schema, tables.open_partition_dirs(spark, replica, months, spec))
-
-
-def _partition_dir(path: str, month, spec: Scd2Spec) -> str:
-    return files.partition_path(path, [(spec.to_month, spec.open_end), (spec.from_month, month)])
-
-
 def quarantine(increment: DataFrame, path: str, spec: Scd2Spec = DEFAULT_SPEC) -> str:
     """Write the increment's invalid rows, with their reason, to the new
     location ``path`` (an existing one is an error, never replaced)."""
@@ -110,207 +107,275 @@ def quarantine(increment: DataFrame, path: str, spec: Scd2Spec = DEFAULT_SPEC) -
     return path
 
 
-def _prepare(spark, replica, increment, fmt, schema, spec, quarantine_path):
-    require_layout(spark, replica, spec)
-    schema = replica_schema(spark, replica, fmt, schema, spec)
-    require_columns(schema, increment.schema, spec)
-    qdir = unique_child(quarantine_path, "quarantine") if quarantine_path else new_dir(spark, "quarantine")
-    qpath = quarantine(increment, qdir, spec)
-    valid = prepare_increment(valid_rows(increment, spec), schema, spec)
-    return schema, valid, qpath
-
-
-def merge_dynamic(
-    spark: SparkSession,
-    replica: str,
-    increment: DataFrame,
-    fmt: str = "parquet",
-    codec: str = DEFAULT_CODEC,
-    schema: StructType | None = None,
-    quarantine_path: str | None = None,
-    spec: Scd2Spec = DEFAULT_SPEC,
-) -> MergeReport:
-    """Merge by rewriting touched open partitions in place, then appending."""
-    schema, valid, qpath = _prepare(spark, replica, increment, fmt, schema, spec, quarantine_path)
-    report = MergeReport(replica, "dynamic", quarantine=qpath, merge_id=uuid.uuid4().hex[:16])
-    plog = ProgressLog(spark, f"{replica}/{STATE_DIR}/{report.merge_id}")
-    plog.record("rewriting")
-    keys = closing_keys(valid, spec).persist(StorageLevel.MEMORY_AND_DISK)
+@dataclass
+class _Merge:
+    """One merge: what it works on and the record of its steps."""
+    spark: SparkSession
+    replica: str
+    merge_id: str
+    spec: Scd2Spec
+
+    @property
+    def log(self) -> ProgressLog:
+        return ProgressLog(self.spark, f"{self.replica}/{RUNNING}/{self.merge_id}")
+
+    def partition(self, root: str, to_month, from_month) -> str:
+        return files.partition_path(root, [(self.spec.to_month, to_month), (self.spec.from_month, from_month)])
+
+    def prepare(self, increment, strategy, fmt, codec, schema, new_columns, quarantine_path, keep_undo, check, loads):
+        """Everything that changes no row of the replica.  Returns the valid rows and the persisted closing keys."""
+        spark, replica, spec = self.spark, self.replica, self.spec
+        require_layout(spark, replica, spec)
+        schema = tables.with_columns(replica_schema(spark, replica, fmt, schema, spec), increment.schema, new_columns, spec)
+        require_columns(schema, increment.schema, spec)
+        months = collect_months(closing_keys(valid_rows(increment, spec), spec), spec)
+        dirs = tables.open_partition_dirs(spark, replica, months, spec)
+        held = tables.stored_columns(spark, replica, fmt, dirs)     # a column that something else has written
+        schema = tables.with_columns(schema, held, [f.name for f in held.fields if f.name not in schema.names], spec)
+        require_columns(schema, increment.schema, spec)
+        tables.record_schema(spark, replica, schema)
+        qpath = quarantine(increment, unique_child(quarantine_path or self.log.path, QUARANTINE), spec)
+        valid = prepare_increment(valid_rows(increment, spec), schema, spec)
+        keys = closing_keys(valid, spec).persist(StorageLevel.MEMORY_AND_DISK)
+        effects = effects_by_month(tables.read_partitions(spark, replica, fmt, schema, dirs), keys, spec)
+        gains = {tuple(map(str, r[:2])): r[2] for r in valid.groupBy(*spec.partition_columns).count().collect()}
+        rewritten = {str(m): left for m, (removed, left) in effects.items() if removed}
+        expected = None
+        if check:
+            before = self.counts([k for k in gains if not (k[0] == str(spec.open_end) and k[1] in rewritten)], fmt, schema)
+            kept = {(str(spec.open_end), m): n for m, n in rewritten.items()}
+            expected = [[*k, gains.get(k, 0) + before.get(k, 0) + kept.get(k, 0)] for k in {*gains, *kept}]
+        removed = sum(n for n, _ in effects.values())
+        opened = sum(n for (to, _), n in gains.items() if to == str(spec.open_end))
+        self.log.record("started", strategy=strategy, fmt=fmt, codec=codec, keep_undo=keep_undo, loads=loads, schema=schema.json(),
+                        began=time.time(), quarantine=qpath if quarantine_path else qpath.rsplit("/", 1)[1], months=[str(m) for m in months], rewritten=sorted(rewritten),
+                        emptied=sorted(m for m, left in rewritten.items() if not left), gaining=sorted(gains), expected=expected, numbers={
+                            "invalid_rows": spark.read.parquet(qpath).count(), "removed_rows": removed,
+                            "appended_rows": sum(gains.values()), "touched_months": len(rewritten),
+                            "emptied_months": sum(n == 0 for n in rewritten.values()), "rewritten_rows": sum(rewritten.values()),
+                            "open_rows": check and check[0] - removed + opened,
+                            "closed_rows": check and check[1] + sum(gains.values()) - opened})
+        return valid, keys
+
+    def dirs(self, partitions) -> list[str]:
+        """The partitions' directories in the replica, as far as they exist; one listing for each end month."""
+        found = {to: set(files.list_dirs(self.spark, f"{self.replica}/{self.spec.to_month}={to}")) for to in {p[0] for p in partitions}}
+        return [self.partition(self.replica, *p) for p in partitions if f"{self.spec.from_month}={p[1]}" in found[p[0]]]
+
+    def counts(self, partitions, fmt: str, schema: StructType) -> dict:
+        rows = tables.read_partitions(self.spark, self.replica, fmt, schema, self.dirs(partitions))
+        return {tuple(map(str, r[:2])): r[2] for r in rows.groupBy(*self.spec.partition_columns).count().collect()}
+
+    def survivors(self, root: str, keys: DataFrame) -> DataFrame | None:
+        """The open rows under ``root`` that stay, of the partitions that lose some."""
+        info = self.log.info("started")
+        months = [date.fromisoformat(m) for m in info["rewritten"]]
+        dirs = tables.open_partition_dirs(self.spark, root, months, self.spec)
+        schema = StructType.fromJson(json.loads(info["schema"]))
+        return surviving_open_rows(tables.read_partitions(self.spark, root, info["fmt"], schema, dirs), keys, months, self.spec) if dirs else None
+
+    def set_aside(self, step: str) -> str:
+        """List the files that are there, then move the partitions that lose rows out of the replica."""
+        info, plog = self.log.info("started"), self.log
+        if "listed" not in plog.done():
+            grown = self.dirs([p for p in info["gaining"] if not (p[0] == str(self.spec.open_end) and p[1] in info["rewritten"])])
+            path = unique_child(plog.path, "present")
+            if grown:
+                files.inventory(self.spark, grown).select("path").write.parquet(path)
+            plog.record("listed", present=path.rsplit("/", 1)[1] if grown else None)
+        if step == "rewriting":
+            plog.record(step)
+        aside = f"{plog.path}/undo"
+        for month in info["rewritten"]:
+            source, target = (self.partition(root, self.spec.open_end, month) for root in (self.replica, aside))
+            if not files.exists(self.spark, target):
+                files.rename(self.spark, source, target)
+        if step != "rewriting":
+            plog.record(step)
+        return aside
+
+    def move_in(self, stage: str) -> None:
+        """Move staged partitions into the replica: whole where it has none,
+        else file by file.  What has been moved is no longer in the stage, so this can be repeated."""
+        staged = files.by_directory(self.spark, stage)
+        for directory, paths in staged.items():
+            target = f"{self.replica}/{directory}"
+            if not files.exists(self.spark, target):
+                files.rename(self.spark, f"{stage}/{directory}", target)
+                continue
+            for path in paths:
+                files.rename(self.spark, path, f"{target}/{path.rsplit('/', 1)[1]}")
+
+    def take_back(self, path: str) -> None:
+        """Return the replica to its state before this merge: remove the files
+        that weren't there and move the partitions set aside back."""
+        spark, plog = self.spark, ProgressLog(self.spark, path)
+        info, aside = plog.info("started"), f"{path}/undo"
+        for month in info["rewritten"]:
+            source, target = (self.partition(root, self.spec.open_end, month) for root in (aside, self.replica))
+            if files.exists(spark, source):
+                files.delete(spark, target)
+                files.rename(spark, source, target)
+        grown = self.dirs([p for p in info["gaining"] if not (p[0] == str(self.spec.open_end) and p[1] in info["rewritten"])])
+        if grown:
+            new, present = files.inventory(spark, grown).select("path"), plog.info("listed")["present"]
+            if present:
+                new = new.join(spark.read.parquet(f"{path}/{present}"), "path", "left_anti")
+            left = set()
+            for row in new.toLocalIterator():
+                files.delete(spark, row[0])
+                left.add(row[0].rsplit("/", 1)[0])
+            for directory in left:
+                if not files.list_files(spark, directory):
+                    files.delete(spark, directory)
+        files.delete(spark, path)
+
+    def finish(self) -> MergeReport:
+        """Check the partitions' row counts if asked to, and close the record."""
+        plog = self.log
+        info = plog.info("started")
+        if "done" not in plog.done():
+            if info["expected"] is not None:
+                found = self.counts([p[:2] for p in info["expected"]], info["fmt"], StructType.fromJson(json.loads(info["schema"])))
+                wrong = [(*p, found.get(tuple(p[:2]), 0)) for p in info["expected"] if found.get(tuple(p[:2]), 0) != p[2]]
+                if wrong:
+                    raise CountMismatch(f"merge {self.merge_id} into {self.replica}: (end month, start month, expected, found) {wrong[:5]}")
+            plog.record("done", merge_id=self.merge_id, strategy=info["strategy"], loads=json.dumps(info["loads"]),
+                        seconds=time.time() - info["began"], finished=time.time(), **info["numbers"])
+        if not info["keep_undo"]:
+            files.delete(self.spark, f"{plog.path}/undo")
+        files.rename(self.spark, plog.path, f"{self.replica}/{FINISHED}/{self.merge_id}")
+        report = self.report()
+        log.info("%s merge %s into %s: %s", report.strategy, self.merge_id, self.replica, report.numbers)
+        return report
+
+    def report(self) -> MergeReport | None:
+        """What a finished merge did; None if it hasn't finished."""
+        plog = ProgressLog(self.spark, f"{self.replica}/{FINISHED}/{self.merge_id}")
+        if "done" not in plog.done():
+            return None
+        info = plog.info("started")
+        rejected = info["quarantine"] if "/" in info["quarantine"] else f"{plog.path}/{info['quarantine']}"
+        days = lambda months: [date.fromisoformat(m) for m in months]
+        return MergeReport(self.replica, info["strategy"], days(info["months"]), days(info["emptied"]), rejected,
+                           self.merge_id, [s for _, s in plog.steps()], plog.info("done"))
+
+    def swap_in(self, stop_after: str | None = None) -> MergeReport:
+        """Continue a staged merge from the last recorded step."""
+        def stop(step: str) -> None:
+            if stop_after == step:
+                raise MergeStopped(step)
+
+        plog = self.log
+        stage = plog.info("staged")["stage"]
+        if "dropped" not in plog.done():
+            self.set_aside("dropped")
+            stop("dropped")
+        if "moved" not in plog.done():
+            self.move_in(stage)
+            plog.record("moved")
+            stop("moved")
+        files.delete(self.spark, stage)
+        return self.finish()
+
+
+def finish_merges(spark: SparkSession, replica: str, spec: Scd2Spec = DEFAULT_SPEC) -> None:
+    """Deal with merges that have stopped: complete those whose rows are
+    staged, take back those that were writing, and forget those that hadn't changed anything."""
+    for merge_id in files.list_dirs(spark, f"{replica}/{RUNNING}"):
+        merge = _Merge(spark, replica, merge_id, spec)
+        done = merge.log.done()
+        if "done" in done:
+            merge.finish()
+        elif "staged" in done:
+            merge.swap_in()
+        elif "rewriting" in done:
+            merge.take_back(merge.log.path)
+        else:
+            files.delete(spark, merge.log.path)
+
+
+def merge_dynamic(spark: SparkSession, replica: str, increment: DataFrame, fmt: str = "parquet", codec: str = DEFAULT_CODEC,
+                  schema: StructType | None = None, quarantine_path: str | None = None, new_columns: Sequence[str] = (),
+                  keep_undo: bool = False, check: tuple[int, int] | None = None, loads: list | None = None,
+                  merge_id: str | None = None, spec: Scd2Spec = DEFAULT_SPEC) -> MergeReport:
+    """Merge by writing survivors and increment straight into the replica.
+
+    ``new_columns`` names columns of the increment that the replica is to take
+    in; rows from before have nulls there, and their files stay as they are.
+    ``check`` has the replica's open and closed rows before the merge: then the rows of every
+    partition written are counted too, and a wrong count is an error.
+    A named merge that has finished isn't repeated.
+    """
+    merge = _Merge(spark, replica.rstrip("/"), merge_id or uuid.uuid4().hex[:16], spec)
+    finish_merges(spark, merge.replica, spec)
+    if merge_id and (report := merge.report()):
+        return report
+    valid, keys = merge.prepare(increment, "dynamic", fmt, codec, schema, new_columns, quarantine_path, keep_undo, check, loads)
     try:
-        months = collect_months(keys, spec)
-        report.touched_months = months
-        if months:
-            target = touched_target(spark, replica, fmt, schema, months, spec)
-            survivors = surviving_open_rows(target, keys, months, spec)
-            kept = _survivor_months(target, keys, spec)
-            write_replica(survivors, replica, fmt, "overwrite", codec, spec, dynamic=True)
-            report.emptied_months = [m for m in months if m not in kept]
-            for m in report.emptied_months:
-                files.delete(spark, _partition_dir(replica, m, spec))
-        write_replica(valid, replica, fmt, "append", codec, spec)
-        plog.record("done")
+        aside = merge.set_aside("rewriting")
+        survivors = merge.survivors(aside, keys)
+        write_replica(valid if survivors is None else union_versions(survivors, valid), merge.replica, fmt, "append", codec, spec)
     finally:
         keys.unpersist()
-    log.info("dynamic merge into %s: %d touched, %d emptied months", replica, len(report.touched_months), len(report.emptied_months))
-    return report
-
-
-def _survivor_months(target: DataFrame, keys: DataFrame, spec: Scd2Spec) -> set:
-    """Touched months that keep at least one open row, from the key columns
-    of the touched partitions.  Computed on the same frame the survivors are
-    written from, before the write, so its file listing is reused; the
-    touched months missing here lose every row and are deleted after the
-    overwrite (which cannot remove them)."""
-    k = keys.select(*spec.version_key)
-    narrow = target.select(*spec.version_key, spec.from_month)
-    return {r[0] for r in narrow.join(k, spec.version_key, "left_anti").select(spec.from_month).distinct().collect()}
-
-
-STEPS = ("started", "staged", "dropped", "moved", "done")
+    return merge.finish()
 
 
-def merge_staged(
-    spark: SparkSession,
-    replica: str,
-    increment: DataFrame,
-    fmt: str = "parquet",
-    codec: str = DEFAULT_CODEC,
-    schema: StructType | None = None,
-    stage_path: str | None = None,
-    quarantine_path: str | None = None,
-    merge_id: str | None = None,
-    keep_undo: bool = False,
-    stop_after: str | None = None,
-    loads: list | None = None,
-    spec: Scd2Spec = DEFAULT_SPEC,
-) -> MergeReport:
+def merge_staged(spark: SparkSession, replica: str, increment: DataFrame | None, fmt: str = "parquet", codec: str = DEFAULT_CODEC,
+                 schema: StructType | None = None, stage_path: str | None = None, quarantine_path: str | None = None,
+                 merge_id: str | None = None, keep_undo: bool = False, stop_after: str | None = None, loads: list | None = None,
+                 new_columns: Sequence[str] = (), check: tuple[int, int] | None = None, spec: Scd2Spec = DEFAULT_SPEC) -> MergeReport:
     """Merge through a stage of survivors plus increment; resumable.
 
-    Each call is a merge of its own unless it names a ``merge_id``.  Calling
-    it again with the same ``merge_id`` after a stop continues from
-    the last recorded step and never appends a row twice; once rows are
-    staged, ``increment`` is no longer read.  ``loads`` are recorded as
-    applied when the merge is done.  ``stop_after``
-    names a step after which to stop (raising :class:`MergeStopped`), for
-    step-by-step runs.  With ``keep_undo`` the touched open partitions are
-    moved aside instead of deleted, so :func:`undo_merge` can restore them.
+    Each call is a merge of its own unless it names a ``merge_id``.  Calling it
+    again with the same ``merge_id`` never appends a row twice; once rows are
+    staged, ``increment`` is no longer read.  ``loads`` are recorded as applied
+    when the merge is done.  ``stop_after`` names a step after which to stop
+    (raising :class:`MergeStopped`), for step-by-step runs.  For the other
+    options see :func:`merge_dynamic`.
     """
-    merge_id = merge_id or uuid.uuid4().hex[:16]
-    plog = ProgressLog(spark, f"{replica}/{STATE_DIR}/{merge_id}")
-    done = plog.done()
-    report = MergeReport(replica, "staged", merge_id=merge_id)
-    if "done" in done:
-        report.steps = sorted(done)
+    merge = _Merge(spark, replica.rstrip("/"), merge_id or uuid.uuid4().hex[:16], spec)
+    finish_merges(spark, merge.replica, spec)
+    if merge_id and (report := merge.report()):
         return report
+    valid, keys = merge.prepare(increment, "staged", fmt, codec, schema, new_columns, quarantine_path, keep_undo, check, loads)
+    try:
+        if stop_after == "started":
+            raise MergeStopped("started")
+        stage = unique_child(stage_path or merge.log.path, "stage")
+        survivors = merge.survivors(merge.replica, keys)
+        write_replica(valid if survivors is None else union_versions(survivors, valid), stage, fmt, "errorifexists", codec, spec)
+    finally:
+        keys.unpersist()
+    merge.log.record("staged", stage=stage)
+    if stop_after == "staged":
+        raise MergeStopped("staged")
+    return merge.swap_in(stop_after)
 
-    def stop(step: str) -> None:
-        if stop_after == step:
-            raise MergeStopped(step)
-
-    if "staged" not in done:
-        # A previous attempt that stopped while staging leaves a partial stage
-        # behind; it is abandoned, and this attempt stages afresh.
-        schema, valid, qpath = _prepare(spark, replica, increment, fmt, schema, spec, quarantine_path)
-        stage = unique_child(stage_path, "stage") if stage_path else new_dir(spark, "stage")
-        plog.record("started", stage=stage, quarantine=qpath, schema=schema.json(), loads=loads)
-        stop("started")
-        keys = closing_keys(valid, spec).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            months = collect_months(keys, spec)
-            target = touched_target(spark, replica, fmt, schema, months, spec)
-            rows = union_versions(surviving_open_rows(target, keys, months, spec), valid) if months else valid
-            write_replica(rows, stage, fmt, "errorifexists", codec, spec)
-        finally:
-            keys.unpersist()
-        plog.record("staged", stage=stage, months=[str(m) for m in months])
-        stop("staged")
-    started = plog.info("started")
-    staged = plog.info("staged")
-    stage = staged["stage"]
-    months = staged["months"]
-    report.stage, report.quarantine, report.touched_months = stage, started["quarantine"], months
-    undo_dir = f"{replica}/{STATE_DIR}/{merge_id}/undo"
-
-    if "dropped" not in done:
-        for m in months:
-            src = _partition_dir(replica, m, spec)
-            if keep_undo:
-                if files.exists(spark, src):
-                    files.rename(spark, src, _partition_dir(undo_dir, m, spec))
-            else:
-                files.delete(spark, src)
-        plog.record("dropped", undo=undo_dir if keep_undo else None)
-        stop("dropped")
-
-    if "moved" not in done:
-        moved = _move_stage(spark, stage, replica, plog, keep_undo)
-        plog.record("moved", files=len(moved))
-        stop("moved")
-
-    files.delete(spark, stage)
-    plog.record("done")
-    report.steps = [s for _, s in plog.steps()]
-    return report
-
-
-def _move_stage(spark: SparkSession, stage: str, replica: str, plog: ProgressLog, keep_undo: bool) -> list[str]:
-    """Move every staged data file into the same partition of the replica.
-
-    Staged file names carry the stage write's unique job id, so they never
-    collide with replica files; a file already moved is no longer in the
-    stage, so a restart moves only what is left.  For an undo, the files are
-    listed before the first one moves."""
-    if keep_undo and "listed" not in plog.done():
-        target = [(f"{replica}/{f.relative_dir}/{f.path.rsplit('/', 1)[1]}",) for f in files.data_files(spark, stage)]
-        path = unique_child(plog.path, "appended")
-        spark.createDataFrame(target, "path string").write.parquet(path)
-        plog.record("listed", appended=path)
-    moved = []
-    for f in files.data_files(spark, stage):
-        name = f.path.rsplit("/", 1)[1]
-        dst = f"{replica}/{f.relative_dir}/{name}" if f.relative_dir else f"{replica}/{name}"
-        files.rename(spark, f.path, dst)
-        moved.append(dst)
-    return moved
 
+STATISTICS = ("merge_id string, strategy string, loads string, invalid_rows long, removed_rows long, appended_rows long, "
+              "touched_months long, emptied_months long, rewritten_rows long, open_rows long, closed_rows long, seconds double, finished double")
 
-class UndoError(RuntimeError):
-    pass
+
+def merge_statistics(spark: SparkSession, replica: str) -> DataFrame:
+    """One row for each finished merge that hasn't been undone, kept with the replica."""
+    pattern = f"{replica.rstrip('/')}/{FINISHED}/*/*-done.json"
+    if not files.glob_count(spark, pattern):
+        return spark.createDataFrame([], STATISTICS)
+    return spark.read.schema(STATISTICS).json(pattern)
 
 
-def last_merge_id(spark: SparkSession, replica: str) -> str | None:
-    """Id of the last merge that changed the replica."""
-    best = None
-    for mid in files.list_dirs(spark, f"{replica}/{STATE_DIR}"):
-        plog = ProgressLog(spark, f"{replica}/{STATE_DIR}/{mid}")
-        steps = plog.steps()
-        if {"dropped", "rewriting"} & {step for _, step in steps}:
-            stamp = plog.finished_at()
-            if best is None or stamp > best[0]:
-                best = (stamp, mid)
-    return best[1] if best else None
-
-
-def undo_merge(spark: SparkSession, replica: str, merge_id: str | None = None) -> str:
-    """Return the replica to its state before a staged merge run with
-    ``keep_undo``: delete the files it moved in and move the partitions it
-    took out back into place.  Only the last merge can be undone.  Its loads
-    then count as not applied."""
-    last = last_merge_id(spark, replica)
-    merge_id = merge_id or last
-    if merge_id is None:
+def undo_merge(spark: SparkSession, replica: str, merge_id: str | None = None, spec: Scd2Spec = DEFAULT_SPEC) -> str:
+    """Return the replica to its state before a merge run with ``keep_undo``.
+    Only the last merge can be undone.  Its loads then count as not applied."""
+    finish_merges(spark, replica, spec)
+    last = merge_statistics(spark, replica).orderBy("finished", ascending=False).first()
+    if last is None:
         raise UndoError(f"no finished merge recorded in {replica}")
-    if merge_id != last:
-        raise UndoError(f"merge {last} has changed {replica} since merge {merge_id}")
-    base = f"{replica}/{STATE_DIR}/{merge_id}"
-    plog = ProgressLog(spark, base)
-    if not {"dropped", "done"} <= plog.done() or not plog.info("dropped").get("undo"):
-        raise UndoError(f"merge {merge_id} kept no undo information")
-    for r in spark.read.parquet(plog.info("listed")["appended"]).toLocalIterator():
-        files.delete(spark, r[0])
-    undo_dir = plog.info("dropped")["undo"]
-    for f in files.data_files(spark, undo_dir):
-        name = f.path.rsplit("/", 1)[1]
-        files.rename(spark, f.path, f"{replica}/{f.relative_dir}/{name}")
-    files.delete(spark, base)
-    return merge_id
+    if merge_id not in (None, last["merge_id"]):
+        raise UndoError(f"merge {last['merge_id']} has changed {replica} since merge {merge_id}")
+    path = f"{replica.rstrip('/')}/{FINISHED}/{last['merge_id']}"
+    if not ProgressLog(spark, path).info("started")["keep_undo"]:
+        raise UndoError(f"merge {last['merge_id']} kept no undo information")
+    _Merge(spark, replica.rstrip("/"), last["merge_id"], spec).take_back(path)
+    return last["merge_id"]

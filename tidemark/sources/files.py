@@ -141,6 +141,20 @@ def data_files(spark: SparkSession, path: str) -> list[DataFile]:
     return sorted(out, key=lambda f: f.path)
 
 
+def by_directory(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The data files below ``path``, by directory relative to it."""
+    found: dict[str, list[str]] = {}
+    for f in data_files(spark, path):
+        found.setdefault(f.relative_dir, []).append(f.path)
+    return found
+
+
+def delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a path that this process made deleted when it ends."""
+    fs, p = _fs(spark, path)
+    fs.deleteOnExit(p)
+
+
 def partition_path(root: str, values: list[tuple[str, object]]) -> str:
     """Directory of one partition, e.g. ``root/eff_to_month=5999-12-31/eff_from_month=2019-04-30``."""
     return root.rstrip("/") + "".join(f"/{c}={v}" for c, v in values)

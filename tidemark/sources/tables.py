@@ -10,6 +10,7 @@ few well-sized files instead of one file per task.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from tidemark.spec import DEFAULT_SPEC, Scd2Spec
 FORMATS = ("parquet", "orc")
 CODECS = ("snappy", "zstd", "lz4", "none", "uncompressed")
 DEFAULT_CODEC = "snappy"
+STATE_DIR = "_tidemark"      # what the library keeps with a replica; table reads skip it
 
 
 def check_format(fmt: str) -> str:
@@ -87,15 +89,50 @@ def write_replica(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "a
     write_table(df, path, fmt, mode, codec, spec.partition_columns, dynamic=dynamic)
 
 
+def stored_columns(spark: SparkSession, path: str, fmt: str, dirs: Sequence[str], spec: Scd2Spec = DEFAULT_SPEC) -> StructType:
+    """Every column that any file in the given directories has, less the month
+    columns.  The footers are read by a Spark job."""
+    if not dirs:
+        return StructType([])
+    data = spark.read.format(check_format(fmt)).option("mergeSchema", "true").option("basePath", path).load(list(dirs)).schema
+    return StructType([f for f in data.fields if f.name not in spec.month_columns])
+
+
+def with_columns(schema: StructType, source: StructType, names: Sequence[str], spec: Scd2Spec = DEFAULT_SPEC) -> StructType:
+    """``schema`` with the named fields of ``source`` that it lacks; month columns come last, as dates."""
+    unknown = [n for n in names if n not in source.names and n not in schema.names]
+    if unknown:
+        raise ValueError(f"there are no columns {unknown} to add")
+    fields = [f for f in schema.fields if f.name not in spec.month_columns]
+    fields += [StructField(n, source[n].dataType) for n in names if n not in schema.names]
+    return StructType(fields + [StructField(c, DateType()) for c in spec.month_columns])
+
+
+def recorded_schema(spark: SparkSession, path: str) -> StructType | None:
+    names = files.list_files(spark, f"{path.rstrip('/')}/{STATE_DIR}/schema")
+    return StructType.fromJson(json.loads(files.read_text(spark, f"{path.rstrip('/')}/{STATE_DIR}/schema/{names[-1]}"))) if names else None
+
+
+def record_schema(spark: SparkSession, path: str, schema: StructType, spec: Scd2Spec = DEFAULT_SPEC) -> None:
+    """Keep the schema with the replica, if it has changed.  It is recorded before
+    rows with new columns are written, so that it never lacks a column of theirs."""
+    schema, root = with_columns(schema, schema, [], spec), f"{path.rstrip('/')}/{STATE_DIR}/schema"
+    if recorded_schema(spark, path) != schema:
+        files.write_text_atomically(spark, f"{root}/{len(files.list_files(spark, root)):06d}.json", schema.json())
+
+
 def replica_schema(spark: SparkSession, path: str, fmt: str, spec: Scd2Spec = DEFAULT_SPEC) -> StructType:
-    """Schema of a replica: every column that any of its files has, then both
-    month columns as dates.  The footers are read by a Spark job."""
+    """Schema of a replica, both month columns last: the one recorded with it, or else every
+    column that any of its files has."""
     root = path.rstrip("/")
     if not any("=" in d for d in files.list_dirs(spark, root)):
         raise FileNotFoundError(f"replica {path} holds no partition")
-    data = spark.read.format(check_format(fmt)).option("mergeSchema", "true").load(root).schema
-    fields = [f for f in data.fields if f.name not in spec.month_columns]
-    return StructType(fields + [StructField(c, DateType()) for c in spec.month_columns])
+    return recorded_schema(spark, root) or with_columns(stored_columns(spark, root, fmt, [root], spec), StructType([]), [], spec)
+
+
+def read_replica(spark: SparkSession, path: str, fmt: str, spec: Scd2Spec = DEFAULT_SPEC) -> DataFrame:
+    """All rows of a replica with all of its columns."""
+    return read_table(spark, path, fmt, replica_schema(spark, path, fmt, spec))
 
 
 def open_partition_dirs(spark: SparkSession, path: str, months: Sequence, spec: Scd2Spec = DEFAULT_SPEC) -> list[str]:
