@@ -86,15 +86,10 @@ def test_written_files_carry_the_codec(spark, folder):
         assert names and all(f".{codec}" in n for n in names), (fmt, codec, names[:3])
 
 
-def test_layout_report_of_a_loaded_replica(spark, folder):
-    rows = runs.validate_target_layout(spark, folder).collect()
-    assert [(r.layout, r.ok) for r in rows] == [("eff_to_month/eff_from_month", True)]
-
-
 def test_tuning_advice_covers_each_load(spark, folder):
     rows = runs.learned_merge_tuning(spark, folder).collect()
     loads = {r.load_id for r in runs.table(spark, folder, runs.INCR).select("load_id").distinct().collect()}
     assert {r.load_id for r in rows} == loads
     for r in rows:
-        assert r.strategy in ("dynamic", "staged")
+        assert r.strategy in ("dynamic", "staged") and r.expected_seconds > 0
         assert r.shuffle_partitions >= 1 and 0.0 <= r.rewrite_fraction <= 1.0 and not math.isnan(r.rewrite_fraction)

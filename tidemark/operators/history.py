@@ -145,12 +145,12 @@ def collapse_noop_versions(replica: DataFrame, columns: Sequence[str] = PAYLOAD_
 
 def current_rows(replica: DataFrame, columns: Sequence[str], updated_at: str = "updated_at", spec: Scd2Spec = DEFAULT_SPEC) -> DataFrame:
     """One open row per entity: the latest start date, then the latest
-    ``updated_at`` (nulls last); among rows still tied, any one.
+    ``updated_at`` (nulls last), if there is such a column; among rows still tied, any one.
 
     An aggregation (``max_by`` on a struct ordering), so partial aggregation
     runs before the shuffle and no full-row sort is needed."""
     k = list(spec.keys)
-    order = F.struct(qcol(spec.valid_from), qcol(updated_at))
+    order = F.struct(*[qcol(c) for c in (spec.valid_from, updated_at) if c in replica.columns])
     rest = [c for c in columns if c not in k]
     return (
         replica.where(is_open(spec))

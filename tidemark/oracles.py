@@ -417,7 +417,49 @@ FROM incr_batch GROUP BY load_id
 """
 
 # Query name -> reference SQL.
+MERGED_WITH_LOAD_ID = (
+    BOTH.replace("AS eff_to_month FROM incr", "AS eff_to_month, load_id FROM incr")
+    .replace("FROM base_versions t", "FROM (SELECT *, NULL::BIGINT AS load_id FROM base_versions) t")
+    + "\nSELECT * FROM m2"
+)
+
+PURGED_REPLICA = BOTH + f"""
+SELECT * FROM m2 WHERE id NOT IN (
+  SELECT id FROM base_versions WHERE eff_to_dt = {OPEN} AND id NOT IN (SELECT id FROM source_state))"""
+
+CORRECTED_REPLICA = """
+WITH known AS (SELECT DISTINCT id, holder_name, contact FROM source_state),
+     fixes AS (SELECT * FROM known WHERE id IN (SELECT id FROM known GROUP BY id HAVING count(*) = 1))
+SELECT b.* REPLACE (CASE WHEN f.id IS NULL THEN b.holder_name ELSE f.holder_name END AS holder_name,
+                    CASE WHEN f.id IS NULL THEN b.contact ELSE f.contact END AS contact)
+FROM base_versions b LEFT JOIN fixes f USING (id)"""
+
+# Per load, all but the seconds.  Each stored row has the load that wrote it (0: the base) and the first later one that removes it.
+LOAD_STATISTICS = f"""
+WITH arrived AS (SELECT load_id, id, eff_from_dt, eff_to_dt FROM incr_batch UNION ALL SELECT load_id, id, eff_from_dt, eff_to_dt FROM incr_batch2),
+     valid AS (SELECT * FROM arrived WHERE {VALID}),
+     stored AS (SELECT 0 AS written, id, eff_from_dt, eff_to_dt, eff_from_month AS month FROM base_versions
+                UNION ALL SELECT load_id, id, eff_from_dt, eff_to_dt, last_day(eff_from_dt) FROM valid),
+     lives AS (SELECT s.*, (SELECT min(c.load_id) FROM valid c WHERE c.eff_to_dt <> {OPEN} AND s.eff_to_dt = {OPEN} AND c.id = s.id
+                            AND c.eff_from_dt = s.eff_from_dt AND c.load_id > s.written) AS removed FROM stored s),
+     loads AS (SELECT load_id, count(*) AS n FROM arrived GROUP BY load_id),
+     months AS (SELECT l.load_id, s.month, count(*) FILTER (s.removed = l.load_id) AS gone,
+                       count(*) FILTER (s.written < l.load_id AND (s.removed IS NULL OR s.removed > l.load_id)) AS still
+                FROM loads l, lives s WHERE s.eff_to_dt = {OPEN} GROUP BY ALL HAVING gone > 0),
+     totals AS (SELECT l.load_id, count(*) FILTER (s.eff_to_dt = {OPEN}) AS open_rows, count(*) FILTER (s.eff_to_dt <> {OPEN}) AS closed_rows
+                FROM loads l, lives s WHERE s.written <= l.load_id AND (s.removed IS NULL OR s.removed > l.load_id) GROUP BY ALL)
+SELECT load_id, n - (SELECT count(*) FROM valid v WHERE v.load_id = l.load_id) AS invalid_rows,
+       coalesce((SELECT sum(gone) FROM months m WHERE m.load_id = l.load_id), 0)::BIGINT AS removed_rows,
+       (SELECT count(*) FROM valid v WHERE v.load_id = l.load_id) AS appended_rows,
+       (SELECT count(*) FROM months m WHERE m.load_id = l.load_id) AS touched_months,
+       (SELECT count(*) FROM months m WHERE m.load_id = l.load_id AND still = 0) AS emptied_months, open_rows, closed_rows
+FROM loads l JOIN totals USING (load_id)"""
+
 ORACLE_SQL: dict[str, str] = {
+    "overlapping_merges": MERGED_BOTH_LOADS,
+    "merge_with_new_column": MERGED_WITH_LOAD_ID,
+    "purge_accounts": PURGED_REPLICA,
+    "correct_past_versions": CORRECTED_REPLICA,
     "initial_load_parquet": BASE_REPLICA,
     "initial_load_orc": BASE_REPLICA,
     "write_compressed": BASE_REPLICA,

@@ -1,27 +1,31 @@
 """The flat current-state table: one row per entity, derived from the history.
 
-:func:`refresh_current_table` rebuilds it whole.  :func:`update_current_table`
-keeps it up to date load by load: the table is partitioned by a hash bucket
-of the key, and a load rewrites only the buckets holding entities its valid
-rows touch (dynamic partition overwrite), recomputing those entities from the
-replica.  Buckets left without rows are removed.
+:func:`refresh_current_table` rebuilds it whole.  :func:`follow_replica` keeps
+it up to date merge by merge: the table is partitioned by a hash bucket
+of the key, with as many buckets as its size asks for, and a load rewrites only
+the buckets holding entities its valid rows touch (dynamic partition
+overwrite), recomputing only those entities from the replica.  Buckets left without rows are removed.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemark.functions import qcol
+from tidemark.functions import is_open, qcol
 from tidemark.operators.history import current_rows
+from tidemark.plans.merge import merge_statistics
+from tidemark.plans.progress import ProgressLog
 from tidemark.sources import files
-from tidemark.sources.tables import DEFAULT_CODEC, read_table, write_table
+from tidemark.sources.tables import DEFAULT_CODEC, STATE_DIR, read_replica, read_table, write_table
 from tidemark.spec import DEFAULT_SPEC, Scd2Spec
 
 BUCKET = "key_bucket"
+BUCKET_ROWS = 50_000        # a bucket should hold
 
 
 def bucket_of(keys: Sequence[str], buckets: int):
@@ -74,3 +78,35 @@ def update_current_table(
         if b not in written:
             files.delete(spark, files.partition_path(path, [(BUCKET, b)]))
     return hit
+
+
+def follow_replica(spark: SparkSession, path: str, replica: str, fmt: str = "parquet", touched: DataFrame | None = None,
+                   merge_id: str | None = None, spec: Scd2Spec = DEFAULT_SPEC) -> None:
+    """Bring the current table to the state of the replica.
+
+    The table knows which merge it has followed last.  If just one has come
+    since, ``merge_id``, only the entities in ``touched`` are updated; a table
+    that has missed others, or that doesn't exist yet, is built anew.
+    """
+    state = ProgressLog(spark, f"{path}/{STATE_DIR}")
+    merges = [r[0] for r in merge_statistics(spark, replica).orderBy("finished", ascending=False).select("merge_id").limit(2).collect()] + [None, None]
+    at = state.info("followed") if "followed" in state.done() else None
+    if at and at["merge"] == merges[0]:
+        return
+    rows = read_replica(spark, replica, fmt, spec).where(is_open(spec))
+    columns = [c for c in rows.columns if c not in (spec.valid_to, *spec.month_columns)]
+    if at and touched is not None and merge_id == merges[0] and at["merge"] == merges[1] and at["columns"] == columns:
+        update_current_table(spark, path, rows, touched, StructType.fromJson(json.loads(at["schema"])), at["buckets"], spec=spec)
+        buckets = at["buckets"]
+    else:
+        buckets = rows.count() // BUCKET_ROWS + 1
+        fresh = current_rows(rows, columns, spec=spec).withColumn(BUCKET, bucket_of(spec.keys, buckets))
+        write_table(fresh, path, "parquet", "overwrite", DEFAULT_CODEC, [BUCKET])
+    schema = rows.select(*columns).withColumn(BUCKET, F.lit(0)).schema
+    state.record("followed", merge=merges[0], buckets=buckets, columns=columns, schema=schema.json())
+
+
+def read_current_table(spark: SparkSession, path: str) -> DataFrame:
+    """The table that :func:`follow_replica` keeps, also if no entity is left in it."""
+    schema = StructType.fromJson(json.loads(ProgressLog(spark, f"{path}/{STATE_DIR}").info("followed")["schema"]))
+    return read_table(spark, path, "parquet", schema).drop(BUCKET)

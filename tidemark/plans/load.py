@@ -5,9 +5,12 @@ from __future__ import annotations
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, DoubleType, StructField, StructType
 
+from tidemark.functions import month_end, qcol
 from tidemark.sources import files
+from tidemark.sources.scratch import unique_child
 from tidemark.sources.tables import DEFAULT_CODEC, check_format, read_table, record_schema, write_replica
 from tidemark.spec import DEFAULT_SPEC, Scd2Spec
 
@@ -65,6 +68,37 @@ def convert_replica(spark: SparkSession, source: str, destination: str, source_f
     return destination
 
 
+def migrate_layout(spark: SparkSession, source: str, destination: str, fmt: str = "parquet", codec: str = DEFAULT_CODEC,
+                   spec: Scd2Spec = DEFAULT_SPEC) -> int:
+    """Rewrite a replica that is nested in another order, or filed under wrong
+    months, as a new one with the layout merges need; returns how many rows were refiled.
+
+    Month columns are derived from the dates, where these aren't null; all other values stay.  The old
+    replica is only read: use it until this function has returned, then
+    :func:`put_in_place` if the new one is to take its name.
+    """
+    _refuse_same(spark, source, destination)
+    rows = read_table(spark, source, fmt)
+    filed = {spec.from_month: F.coalesce(month_end(qcol(spec.valid_from)), qcol(spec.from_month)),
+             spec.to_month: F.coalesce(month_end(qcol(spec.valid_to)), qcol(spec.to_month))}
+    refiled = rows.where(~(qcol(spec.from_month).eqNullSafe(filed[spec.from_month]) & qcol(spec.to_month).eqNullSafe(filed[spec.to_month]))).count()
+    write_replica(rows.withColumns(filed), destination, check_format(fmt), "errorifexists", codec, spec)
+    record_schema(spark, destination, rows.schema, spec)
+    return refiled
+
+
+def put_in_place(spark: SparkSession, new: str, replica: str) -> str:
+    """Give a complete new replica the place of an old one; returns where the old one is now."""
+    before = unique_child(replica.rstrip("/").rsplit("/", 1)[0], "replaced")
+    files.rename(spark, replica, before)
+    try:
+        files.rename(spark, new, replica)
+    except Exception:
+        files.rename(spark, before, replica)
+        raise
+    return before
+
+
 STUDY_SCHEMA = StructType(
     [
         StructField("format", StringType()),

@@ -100,6 +100,13 @@ def replica_schema(spark: SparkSession, path: str, fmt: str, schema: StructType
     return schema
 
 
+def touched_target(spark: SparkSession, replica: str, fmt: str, schema: StructType, months, spec: Scd2Spec) -> DataFrame:
+    """The open partitions of the touched months, read by directory: a merge
+    lists and reads only what it rewrites, however many partitions the
+    replica has."""
+    return tables.read_partitions(spark, replica, fmt, schema, tables.open_partition_dirs(spark, replica, months, spec))
+
+
 def quarantine(increment: DataFrame, path: str, spec: Scd2Spec = DEFAULT_SPEC) -> str:
     """Write the increment's invalid rows, with their reason, to the new
     location ``path`` (an existing one is an error, never replaced)."""
@@ -139,17 +146,17 @@ class _Merge:
         keys = closing_keys(valid, spec).persist(StorageLevel.MEMORY_AND_DISK)
         effects = effects_by_month(tables.read_partitions(spark, replica, fmt, schema, dirs), keys, spec)
         gains = {tuple(map(str, r[:2])): r[2] for r in valid.groupBy(*spec.partition_columns).count().collect()}
-        rewritten = {str(m): left for m, (removed, left) in effects.items() if removed}
+        opened_in = str(spec.open_end)
+        rewritten = {(opened_in, str(m)): left for m, (removed, left) in effects.items() if removed}
         expected = None
         if check:
-            before = self.counts([k for k in gains if not (k[0] == str(spec.open_end) and k[1] in rewritten)], fmt, schema)
-            kept = {(str(spec.open_end), m): n for m, n in rewritten.items()}
-            expected = [[*k, gains.get(k, 0) + before.get(k, 0) + kept.get(k, 0)] for k in {*gains, *kept}]
+            before = self.counts([k for k in gains if k not in rewritten], fmt, schema) | rewritten
+            expected = [[*k, gains.get(k, 0) + before.get(k, 0)] for k in {*gains, *rewritten}]
         removed = sum(n for n, _ in effects.values())
-        opened = sum(n for (to, _), n in gains.items() if to == str(spec.open_end))
+        opened = sum(n for (to, _), n in gains.items() if to == opened_in)
         self.log.record("started", strategy=strategy, fmt=fmt, codec=codec, keep_undo=keep_undo, loads=loads, schema=schema.json(),
                         began=time.time(), quarantine=qpath if quarantine_path else qpath.rsplit("/", 1)[1], months=[str(m) for m in months], rewritten=sorted(rewritten),
-                        emptied=sorted(m for m, left in rewritten.items() if not left), gaining=sorted(gains), expected=expected, numbers={
+                        emptied=sorted(m for (_, m), left in rewritten.items() if not left), gaining=sorted(gains), expected=expected, numbers={
                             "invalid_rows": spark.read.parquet(qpath).count(), "removed_rows": removed,
                             "appended_rows": sum(gains.values()), "touched_months": len(rewritten),
                             "emptied_months": sum(n == 0 for n in rewritten.values()), "rewritten_rows": sum(rewritten.values()),
@@ -169,16 +176,17 @@ class _Merge:
     def survivors(self, root: str, keys: DataFrame) -> DataFrame | None:
         """The open rows under ``root`` that stay, of the partitions that lose some."""
         info = self.log.info("started")
-        months = [date.fromisoformat(m) for m in info["rewritten"]]
-        dirs = tables.open_partition_dirs(self.spark, root, months, self.spec)
-        schema = StructType.fromJson(json.loads(info["schema"]))
-        return surviving_open_rows(tables.read_partitions(self.spark, root, info["fmt"], schema, dirs), keys, months, self.spec) if dirs else None
+        months = [date.fromisoformat(m) for _, m in info["rewritten"]]
+        if not months:
+            return None
+        target = touched_target(self.spark, root, info["fmt"], StructType.fromJson(json.loads(info["schema"])), months, self.spec)
+        return surviving_open_rows(target, keys, months, self.spec)
 
     def set_aside(self, step: str) -> str:
         """List the files that are there, then move the partitions that lose rows out of the replica."""
         info, plog = self.log.info("started"), self.log
         if "listed" not in plog.done():
-            grown = self.dirs([p for p in info["gaining"] if not (p[0] == str(self.spec.open_end) and p[1] in info["rewritten"])])
+            grown = self.dirs([p for p in info["gaining"] if p not in info["rewritten"]])
             path = unique_child(plog.path, "present")
             if grown:
                 files.inventory(self.spark, grown).select("path").write.parquet(path)
@@ -186,9 +194,9 @@ class _Merge:
         if step == "rewriting":
             plog.record(step)
         aside = f"{plog.path}/undo"
-        for month in info["rewritten"]:
-            source, target = (self.partition(root, self.spec.open_end, month) for root in (self.replica, aside))
-            if not files.exists(self.spark, target):
+        for partition in info["rewritten"]:
+            source, target = (self.partition(root, *partition) for root in (self.replica, aside))
+            if files.exists(self.spark, source) and not files.exists(self.spark, target):
                 files.rename(self.spark, source, target)
         if step != "rewriting":
             plog.record(step)
@@ -211,12 +219,12 @@ class _Merge:
         that weren't there and move the partitions set aside back."""
         spark, plog = self.spark, ProgressLog(self.spark, path)
         info, aside = plog.info("started"), f"{path}/undo"
-        for month in info["rewritten"]:
-            source, target = (self.partition(root, self.spec.open_end, month) for root in (aside, self.replica))
+        for partition in info["rewritten"]:
+            source, target = (self.partition(root, *partition) for root in (aside, self.replica))
             if files.exists(spark, source):
                 files.delete(spark, target)
                 files.rename(spark, source, target)
-        grown = self.dirs([p for p in info["gaining"] if not (p[0] == str(self.spec.open_end) and p[1] in info["rewritten"])])
+        grown = self.dirs([p for p in info["gaining"] if p not in info["rewritten"]])
         if grown:
             new, present = files.inventory(spark, grown).select("path"), plog.info("listed")["present"]
             if present:
@@ -255,7 +263,9 @@ class _Merge:
         if "done" not in plog.done():
             return None
         info = plog.info("started")
-        rejected = info["quarantine"] if "/" in info["quarantine"] else f"{plog.path}/{info['quarantine']}"
+        rejected = info["quarantine"]
+        if rejected and "/" not in rejected:
+            rejected = f"{plog.path}/{rejected}"
         days = lambda months: [date.fromisoformat(m) for m in months]
         return MergeReport(self.replica, info["strategy"], days(info["months"]), days(info["emptied"]), rejected,
                            self.merge_id, [s for _, s in plog.steps()], plog.info("done"))
@@ -353,6 +363,24 @@ def merge_staged(spark: SparkSession, replica: str, increment: DataFrame | None,
     return merge.swap_in(stop_after)
 
 
+def rewrite_partitions(spark: SparkSession, replica: str, rows: DataFrame, partitions: Sequence[tuple], kind: str = "replace",
+                       fmt: str = "parquet", codec: str = DEFAULT_CODEC, spec: Scd2Spec = DEFAULT_SPEC, **numbers) -> MergeReport:
+    """Put ``rows`` in place of the ``(to_month, from_month)`` partitions named.
+
+    The rows may come from the replica itself.  They are staged and swapped in
+    like those of a staged merge, so the next merge completes a change that has
+    stopped.  Rows are expected to fall in the named partitions.
+    """
+    change = _Merge(spark, replica.rstrip("/"), f"{kind}-{uuid.uuid4().hex[:16]}", spec)
+    named = sorted({(str(a), str(b)) for a, b in partitions})
+    change.log.record("started", strategy=kind, fmt=fmt, codec=codec, keep_undo=False, loads=None, schema=rows.schema.json(), began=time.time(),
+                      quarantine=None, months=[], rewritten=named, emptied=[], gaining=[], expected=None, numbers=numbers)
+    stage = unique_child(change.log.path, "stage")
+    write_replica(rows, stage, fmt, "errorifexists", codec, spec)
+    change.log.record("staged", stage=stage)
+    return change.swap_in()
+
+
 STATISTICS = ("merge_id string, strategy string, loads string, invalid_rows long, removed_rows long, appended_rows long, "
               "touched_months long, emptied_months long, rewritten_rows long, open_rows long, closed_rows long, seconds double, finished double")
 

@@ -5,7 +5,8 @@ measured with Spark aggregations -- rows, closing rows, touched start months,
 and the open rows those months hold (the rows a merge must read, shuffle and
 rewrite) -- and turned into settings:
 
-* ``strategy``: ``dynamic``, or ``staged`` when the rewrite would touch more
+* ``strategy``: the one that past merges of this size took less time with; see
+  :func:`learn_costs`.  Without such records ``dynamic``, or ``staged`` when the rewrite would touch more
   than half the open rows, where staging keeps a restartable copy;
 * ``shuffle_partitions``: rewritten bytes over a 128 MiB target per task;
 * ``broadcast_keys``: whether the closing keys fit the broadcast threshold,
@@ -35,7 +36,21 @@ def _bytes_per_row(df: DataFrame) -> float:
     return total / n if n else 0.0
 
 
-def recommend(spark: SparkSession, base: DataFrame, increment: DataFrame, spec: Scd2Spec = DEFAULT_SPEC) -> DataFrame:
+def learn_costs(statistics: DataFrame) -> dict[str, tuple[float, float]]:
+    """For each strategy the seconds a merge takes at all and for each row it
+    writes, by least squares over past merges (see :func:`tidemark.plans.merge.merge_statistics`)."""
+    x, y = F.col("rewritten_rows") + F.col("appended_rows"), F.col("seconds")
+    rows = statistics.where("appended_rows is not null").groupBy("strategy").agg(
+        F.avg(x).alias("x"), F.avg(y).alias("y"), F.covar_pop(x, y).alias("xy"), F.var_pop(x).alias("xx")).collect()
+    per_row = {r["strategy"]: max(0.0, r["xy"] / r["xx"]) if r["xx"] else 0.0 for r in rows}
+    return {r["strategy"]: (max(0.0, r["y"] - per_row[r["strategy"]] * r["x"]), per_row[r["strategy"]]) for r in rows}
+
+
+def recommend(spark: SparkSession, base: DataFrame, increment: DataFrame, spec: Scd2Spec = DEFAULT_SPEC,
+              statistics: DataFrame | None = None) -> DataFrame:
+    """Settings for merging each load of ``increment``, and the seconds to
+    expect if ``statistics`` of past merges are given."""
+    costs = learn_costs(statistics) if statistics is not None else {}
     vf = spec.valid_from
     open_per_month = (
         base.where(qcol(spec.to_month) == F.lit(spec.open_end))
@@ -66,7 +81,8 @@ def recommend(spark: SparkSession, base: DataFrame, increment: DataFrame, spec:
     for r in stats.orderBy(spec.load_id).collect():
         rewrite_bytes = (r["rewrite_rows"] + r["rows"]) * bpr
         frac = r["rewrite_rows"] / total_open if total_open else 0.0
-        strategy = "staged" if frac > 0.5 else "dynamic"
+        seconds = {s: fixed + per_row * (r["rewrite_rows"] + r["rows"]) for s, (fixed, per_row) in costs.items()}
+        strategy = min(seconds, key=seconds.get) if len(seconds) > 1 else "staged" if frac > 0.5 else "dynamic"
         out.append(
             (
                 r[spec.load_id],
@@ -78,10 +94,11 @@ def recommend(spark: SparkSession, base: DataFrame, increment: DataFrame, spec:
                 strategy,
                 max(1, math.ceil(rewrite_bytes / TARGET_TASK_BYTES)),
                 bool(r["closing_rows"] * KEY_BYTES <= threshold_bytes),
+                seconds.get(strategy),
             )
         )
     schema = (
         f"{spec.load_id} bigint, rows bigint, closing_rows bigint, touched_months bigint, rewrite_rows bigint, "
-        "rewrite_fraction double, strategy string, shuffle_partitions int, broadcast_keys boolean"
+        "rewrite_fraction double, strategy string, shuffle_partitions int, broadcast_keys boolean, expected_seconds double"
     )
     return spark.createDataFrame(out, schema)

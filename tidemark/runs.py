@@ -25,13 +25,12 @@ from pyspark.sql import functions as F
 from tidemark.functions import qcol
 from tidemark.operators import history, increment as inc, mart, merge, quality, reconcile, snapshot
 from tidemark.plans import current as current_table
-from tidemark.plans import ledger, load, maintenance, tuning
-from tidemark.plans.merge import MergeStopped, merge_dynamic, merge_staged, undo_merge
+from tidemark.plans import ledger, load, maintenance, partitions, pending, tuning
+from tidemark.plans.merge import MergeStopped, merge_dynamic, merge_staged, merge_statistics, undo_merge
 from tidemark.sources import files
-from tidemark.sources.layout import layout_report
 from tidemark.sources.scratch import new_dir
 from tidemark.sources.stage import stage_replica_rows
-from tidemark.sources.tables import read_table, write_replica, write_table
+from tidemark.sources.tables import read_replica, read_table, write_replica, write_table
 from tidemark.spec import DEFAULT_SPEC
 from tidemark.streaming import increments as streams
 
@@ -75,6 +74,10 @@ def _read_replica(spark, folder, path, fmt="parquet"):
     return read_table(spark, path, fmt, _base(spark, folder).schema)
 
 
+def _both(spark, folder):
+    return table(spark, folder, INCR).unionByName(table(spark, folder, INCR2))
+
+
 def _months(spark, folder, name=INCR):
     return merge.collect_months(inc.closing_keys(_valid(spark, folder, name), SPEC), SPEC)
 
@@ -111,16 +114,11 @@ def convert_replica_format(spark: SparkSession, folder: str) -> DataFrame:
     return _read_replica(spark, folder, dst, "parquet")
 
 
-def validate_target_layout(spark: SparkSession, folder: str) -> DataFrame:
-    """Layout check of the replica loaded from the base."""
-    path = _load_replica(spark, folder)
-    layout, ok = layout_report(spark, path, SPEC)
-    return spark.createDataFrame([(layout, ok)], "layout string, ok boolean")
-
-
 def stage_increment(spark: SparkSession, folder: str) -> DataFrame:
-    """Stage the prepared valid increment and read it back."""
-    return stage_replica_rows(spark, _valid(spark, folder)).read()
+    """Stage the prepared valid increment and read it back; the stage is removed when the process ends."""
+    stage = stage_replica_rows(spark, _valid(spark, folder))
+    files.delete_at_exit(spark, stage.path)
+    return stage.read()
 
 
 def append_increment(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,15 +143,13 @@ def dynamic_partition_overwrite(spark: SparkSession, folder: str) -> DataFrame:
 def replace_partitions(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the touched open partitions of the base replica with their
     survivors; partitions left empty are removed."""
-    from tidemark.plans.partitions import replace_partitions as replace
-
     path = _load_replica(spark, folder)
     schema = _base(spark, folder).schema
     keys = inc.closing_keys(_valid(spark, folder), SPEC)
     months = merge.collect_months(keys, SPEC)
     survivors = merge.surviving_open_rows(read_table(spark, path, "parquet", schema), keys, months, SPEC)
     named = [(SPEC.open_end, m) for m in months]
-    replace(spark, path, survivors, named, "parquet", spec=SPEC)
+    partitions.replace_partitions(spark, path, survivors, named, "parquet", spec=SPEC)
     return _read_replica(spark, folder, path)
 
 
@@ -282,28 +278,57 @@ def current_table_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def current_table_incremental(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep the current table up to date load by load (both increments).
+    """Keep the current table up to date while both increments are merged load by load."""
+    path, current = _load_replica(spark, folder), new_dir(spark, "current")
+    pending.run_pending(spark, path, _both(spark, folder), current_table=current)
+    return current_table.read_current_table(spark, current)
 
-    The lifetimes of all open rows are computed once and written to scratch
-    (cutting the lineage); the state after each load is a filter of that
-    table, and each load rewrites only the current-table buckets of the
-    entities its valid rows touch."""
-    base = _base(spark, folder)
-    cols = [c for c in base.columns if c not in (SPEC.valid_to, *SPEC.month_columns)]
-    path = new_dir(spark, "current")
-    current_table.create_current_table(base, path, cols, spec=SPEC)
-    schema = spark.read.parquet(path).schema
-    both = table(spark, folder, INCR).unionByName(table(spark, folder, INCR2))
-    loads = ledger.load_ids(both, SPEC)
-    per_load = [both.where(F.col(SPEC.load_id) == F.lit(x)) for x in loads]
-    valid = [inc.prepare_increment(inc.valid_rows(x, SPEC), base.schema, SPEC) for x in per_load]
-    lifetimes_dir = new_dir(spark, "open-row-lifetimes")
-    merge.open_row_lifetimes(base, valid, SPEC).write.mode("errorifexists").parquet(lifetimes_dir)
-    lifetimes = spark.read.parquet(lifetimes_dir)
-    for step, rows in enumerate(per_load, start=1):
-        touched = inc.valid_rows(rows, SPEC).select(*SPEC.keys)
-        current_table.update_current_table(spark, path, merge.open_rows_after(lifetimes, step), touched, schema, spec=SPEC)
-    return spark.read.schema(schema).parquet(path).select(*cols)
+
+def run_pending_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge all loads of both increments into the base replica, check each
+    merge, keep the current table and the statistics of every merge."""
+    path = _load_replica(spark, folder)
+    pending.run_pending(spark, path, _both(spark, folder), current_table=new_dir(spark, "current"))
+    return pending.load_statistics(spark, path, SPEC)
+
+
+def overlapping_merges(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the second increment while the merge of the first stands
+    unfinished, then start that of the first again."""
+    path = _load_replica(spark, folder)
+    try:
+        merge_staged(spark, path, table(spark, folder, INCR), merge_id="first", stop_after="staged")
+    except MergeStopped:
+        pass
+    merge_dynamic(spark, path, table(spark, folder, INCR2), merge_id="second")
+    merge_staged(spark, path, table(spark, folder, INCR), merge_id="first")
+    return _read_replica(spark, folder, path)
+
+
+def merge_with_new_column(spark: SparkSession, folder: str) -> DataFrame:
+    """Take the load id into the replica while merging both increments, so
+    that every version tells where it came from."""
+    path = _load_replica(spark, folder)
+    for name in (INCR, INCR2):
+        merge_dynamic(spark, path, table(spark, folder, name), new_columns=[SPEC.load_id])
+    return read_replica(spark, path, "parquet", SPEC).select(*_base(spark, folder).columns, SPEC.load_id)
+
+
+def purge_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Erase the accounts that the source no longer has from the replica after both increments."""
+    path = _load_replica(spark, folder)
+    for name in (INCR, INCR2):
+        merge_dynamic(spark, path, table(spark, folder, name))
+    gone = snapshot.deleted_entities(_base(spark, folder), table(spark, folder, SOURCE), spec=SPEC).select(*SPEC.keys)
+    partitions.purge(spark, path, gone)
+    return _read_replica(spark, folder, path)
+
+
+def correct_past_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Give all versions of an account the name and contact that the source has now."""
+    path = _load_replica(spark, folder)
+    partitions.correct_versions(spark, path, table(spark, folder, SOURCE), ["holder_name", "contact"])
+    return _read_replica(spark, folder, path)
 
 
 def replica_change_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -545,5 +570,9 @@ def heavy_parties(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def learned_merge_tuning(spark: SparkSession, folder: str) -> DataFrame:
-    """Settings for merging each load, learned from the loads' statistics."""
-    return tuning.recommend(spark, _base(spark, folder), table(spark, folder, INCR), SPEC)
+    """Merge the increment's loads with either strategy in turn, learn from
+    the statistics what each costs, and advise settings for loads like them."""
+    path, increment = _load_replica(spark, folder), table(spark, folder, INCR)
+    for i, load in enumerate(ledger.load_ids(increment, SPEC)):
+        pending.run_pending(spark, path, increment.where(F.col(SPEC.load_id) == F.lit(load)), merge=(merge_dynamic, merge_staged)[i % 2])
+    return tuning.recommend(spark, _base(spark, folder), increment, SPEC, merge_statistics(spark, path))

@@ -61,6 +61,12 @@ def glob_count(spark: SparkSession, pattern: str) -> int:
     return 0 if st is None else len(st)
 
 
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths matching a glob pattern."""
+    fs, p = _fs(spark, pattern)
+    return sorted(s.getPath().toString() for s in fs.globStatus(p) or [])
+
+
 def list_files(spark: SparkSession, path: str) -> list[str]:
     """Names of the visible plain files directly under ``path``."""
     fs, p = _fs(spark, path)
