@@ -99,9 +99,8 @@ def first_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     key = free_name(docs, "key")
     keyed = docs.withColumn(key, document_key(id_col, text_col))
     groups = near_duplicates(keyed.where(F.col(key).isNotNull()), key, text_col)
-    # Kept first: Spark then knows if the list is short, and needn't move the texts.
     copies = keep(groups.where(F.col(key) != F.col("component_id")).select(key).distinct(), "copies")
-    return one_of_each(keyed.join(copies, key, "left_anti").select(keyed.columns), key).select(docs.columns)
+    return one_of_each(keyed, key, but=copies).select(docs.columns)
 
 
 def group_documents(spark: SparkSession, folder: str) -> DataFrame:

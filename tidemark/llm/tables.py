@@ -34,9 +34,12 @@ def document_key(id_col: str, text_col: str) -> Column:
     return F.when(F.col(id_col).isNotNull(), F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version")))
 
 
-def one_of_each(df: DataFrame, key: str) -> DataFrame:
-    """``df`` with one row for each value of ``key``; rows without a key all stay."""
-    # Kept first: Spark then knows if the list is short, and moves only the rows that are repeated.
-    repeated = keep(df.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").select(key), "repeated")
-    return df.join(repeated, key, "left_anti").select(df.columns).unionByName(
+def one_of_each(df: DataFrame, key: str, but: DataFrame | None = None) -> DataFrame:
+    """``df`` with one row for each value of ``key``, without the values listed
+    in ``but`` (distinct); rows without a key all stay."""
+    # Kept first: Spark then knows if the lists are short.  If not, one join moves the texts, once.
+    repeated = df.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").select(key)
+    repeated = keep(repeated if but is None else repeated.join(but, key, "left_anti"), "repeated")
+    gone = repeated if but is None else but.unionByName(repeated)
+    return df.join(gone, key, "left_anti").select(df.columns).unionByName(
         df.join(repeated, key, "left_semi").dropDuplicates([key]).select(df.columns))
