@@ -121,6 +121,7 @@ class _Merge:
     replica: str
     merge_id: str
     spec: Scd2Spec
+    began: float = field(default_factory=time.time)
 
     @property
     def log(self) -> ProgressLog:
@@ -155,7 +156,7 @@ class _Merge:
         removed = sum(n for n, _ in effects.values())
         opened = sum(n for (to, _), n in gains.items() if to == opened_in)
         self.log.record("started", strategy=strategy, fmt=fmt, codec=codec, keep_undo=keep_undo, loads=loads, schema=schema.json(),
-                        began=time.time(), quarantine=qpath if quarantine_path else qpath.rsplit("/", 1)[1], months=[str(m) for m in months], rewritten=sorted(rewritten),
+                        began=self.began, quarantine=qpath if quarantine_path else qpath.rsplit("/", 1)[1], months=[str(m) for m in months], rewritten=sorted(rewritten),
                         emptied=sorted(m for (_, m), left in rewritten.items() if not left), gaining=sorted(gains), expected=expected, numbers={
                             "invalid_rows": spark.read.parquet(qpath).count(), "removed_rows": removed,
                             "appended_rows": sum(gains.values()), "touched_months": len(rewritten),
