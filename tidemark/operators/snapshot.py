@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions import differs, qcol
+from tidemark.functions import differs, month_end, qcol
 from tidemark.operators.history import PAYLOAD_COLUMNS
 from tidemark.spec import DEFAULT_SPEC, Scd2Spec
 
@@ -109,6 +109,40 @@ def increment_from_snapshot(
     return c.where(ok).select(F.explode(arr).alias("_r")).select("_r.*")
 
 
+def history_from_extracts(extracts: DataFrame, dates: Sequence, extract_date: str = "extract_date", updated_at: str = "updated_at",
+                          spec: Scd2Spec = DEFAULT_SPEC) -> DataFrame:
+    """A type-2 history from full extracts alone, for a source that never kept one.
+
+    ``extracts`` has the rows of all extracts with the date of theirs, ``dates``
+    the dates of all extracts, also of empty ones.  Consecutive extracts that
+    hold an entity with equal values make one version: from the first of them
+    to the day before the next extract, or open if the last extract has it.  Only ``updated_at``
+    may differ; it comes from the last of them.  An entity that was missing starts anew when it returns.
+
+    Repeated rows of an extract count once.  If an extract has different rows for an entity,
+    the one updated last counts (of several, the greatest).  Rows without key or with another date are left out.
+    """
+    k, dates = list(spec.keys), sorted(set(dates))
+    values = [c for c in extracts.columns if c not in (*k, extract_date, updated_at, spec.valid_from, spec.valid_to, *spec.month_columns)]
+    on = F.array(*[F.lit(d) for d in dates]).cast("array<date>")
+    rows = extracts.dropna(subset=k).select(*[qcol(c) for c in k], F.struct(*[qcol(c) for c in values]).alias("_v"), qcol(updated_at).alias("_u"),
+                                            F.array_position(on, qcol(extract_date).cast("date")).cast("int").alias("_n")).where("_n > 0")
+    # Every window has the same key, so that the rows are shuffled and sorted once.
+    order = Window.partitionBy(*k).orderBy("_n", "_u", "_v")
+    rows = rows.withColumn("_next", F.lead("_n").over(order)).where("_next is null or _next > _n")
+    goes_on = (F.lag("_n").over(order) == F.col("_n") - 1) & F.lag("_v").over(order).eqNullSafe(F.col("_v"))
+    rows = rows.withColumn("_new", ~F.coalesce(goes_on, F.lit(False)))
+    start = F.max(F.when(F.col("_new"), F.col("_n"))).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    last = F.coalesce(F.lead("_new").over(order), F.lit(True))
+    runs = rows.withColumns({"_start": start, "_last": last}).where("_last")
+    begin = F.get(on, F.col("_start") - 1)
+    end = F.coalesce(F.date_sub(F.get(on, F.col("_n")), 1), F.lit(spec.open_end))
+    made = {updated_at: F.col("_u"), spec.valid_from: begin, spec.valid_to: end, spec.from_month: month_end(begin), spec.to_month: month_end(end)}
+    kept = [c for c in extracts.columns if c in (*k, *values, updated_at)]
+    return runs.select(*[qcol(c) if c in k else made.get(c, F.col("_v").getField(c)).alias(c) for c in kept],
+                       *[made[c].alias(c) for c in (spec.valid_from, spec.valid_to, spec.from_month, spec.to_month)])
+
+
 def deleted_entities(base: DataFrame, source: DataFrame, column: str = "acct_no", spec: Scd2Spec = DEFAULT_SPEC) -> DataFrame:
     """Entities with an open base row and no row at all in the extract."""
     k = list(spec.keys)

@@ -365,6 +365,23 @@ FROM months JOIN m2 ON m2.eff_from_dt <= month_end AND month_end <= m2.eff_to_dt
 GROUP BY ALL
 """
 
+_LOADS = [("incr_batch", f"load_id = {n}") for n in (1, 2, 3, 4)] + [("incr_batch2", f"load_id = {n}") for n in (5, 6)]
+_FIGURES = """
+figures AS (SELECT step, month_end, lower(trim(segment)) AS segment, count(DISTINCT id) AS open_ids
+            FROM months JOIN states ON eff_from_dt <= month_end AND month_end <= eff_to_dt GROUP BY ALL)
+"""
+
+FIGURES_CHANGED_BY_LOAD = _chain(_LOADS) + """
+, months AS (SELECT CAST(last_day(m) AS DATE) AS month_end
+             FROM range(DATE '2015-01-01', DATE '2024-09-01', INTERVAL 1 MONTH) t(m))
+, states AS (""" + " UNION ALL ".join(
+    f"SELECT {n} AS step, id, segment, eff_from_dt, eff_to_dt FROM {'m' + str(n) if n else 'base_versions'}" for n in range(7)) + "), " + _FIGURES + """
+SELECT CAST(load_id AS BIGINT) AS load_id, month_end, segment, CAST(sum(before) AS BIGINT) AS open_ids_before, CAST(sum(after) AS BIGINT) AS open_ids_after
+FROM (SELECT step AS load_id, month_end, segment, 0 AS before, open_ids AS after FROM figures WHERE step > 0
+      UNION ALL SELECT step + 1, month_end, segment, open_ids, 0 FROM figures WHERE step < 6)
+GROUP BY ALL HAVING sum(before) <> sum(after)
+"""
+
 CLOSINGS_PER_MONTH = BOTH + f"""
 SELECT eff_to_month, count(*) AS closed_rows, count(DISTINCT id) AS distinct_ids FROM m2
 WHERE eff_to_month <> {OPEN} GROUP BY eff_to_month
@@ -375,6 +392,19 @@ SELECT party_id, count(DISTINCT id) AS open_accounts, CAST(sum(balance) AS DECIM
 FROM (SELECT DISTINCT * FROM m2 WHERE eff_to_month = {OPEN}) GROUP BY party_id
 """
 
+HOLDINGS_OVER_TIME = BOTH + """
+, v AS (SELECT DISTINCT * EXCLUDE (eff_from_month, eff_to_month) FROM m2 WHERE eff_from_dt <= eff_to_dt)
+, cuts AS (SELECT party_id, eff_from_dt AS d FROM v UNION SELECT party_id, eff_to_dt + 1 FROM v)
+, pieces AS (SELECT party_id, d, lead(d) OVER (PARTITION BY party_id ORDER BY d) AS stop FROM cuts)
+, held AS (SELECT p.party_id, d, stop, count(DISTINCT id) AS accounts, sum(balance) AS total
+           FROM pieces p JOIN v ON v.party_id IS NOT DISTINCT FROM p.party_id AND eff_from_dt <= d AND d <= eff_to_dt GROUP BY ALL)
+, marked AS (SELECT *, CASE WHEN lag(stop) OVER w = d AND lag(accounts) OVER w = accounts AND lag(total) OVER w IS NOT DISTINCT FROM total
+                            THEN 0 ELSE 1 END AS fresh FROM held WINDOW w AS (PARTITION BY party_id ORDER BY d))
+, numbered AS (SELECT *, sum(fresh) OVER (PARTITION BY party_id ORDER BY d) AS range_no FROM marked)
+SELECT party_id, min(d) AS from_dt, CAST(max(stop) - 1 AS DATE) AS to_dt, min(accounts) AS accounts, CAST(min(total) AS DECIMAL(28,2)) AS total_balance
+FROM numbered GROUP BY party_id, range_no
+"""
+
 HEAVY_PARTIES = BOTH + f"""
 SELECT CAST(row_number() OVER (ORDER BY open_accounts DESC, party_id) AS INTEGER) AS rank, party_id, open_accounts
 FROM (SELECT party_id, count(DISTINCT id) AS open_accounts FROM m2 WHERE eff_to_month = {OPEN} GROUP BY party_id)
@@ -520,5 +550,7 @@ ORACLE_SQL: dict[str, str] = {
     "closings_per_month": CLOSINGS_PER_MONTH,
     "party_current_holdings": PARTY_CURRENT_HOLDINGS,
     "heavy_parties": HEAVY_PARTIES,
+    "party_holdings_history": HOLDINGS_OVER_TIME,
+    "refresh_monthly_mart": FIGURES_CHANGED_BY_LOAD,
     "load_monitor": LOAD_STATISTICS,
 }

@@ -365,19 +365,20 @@ def merge_staged(spark: SparkSession, replica: str, increment: DataFrame | None,
 
 
 def rewrite_partitions(spark: SparkSession, replica: str, rows: DataFrame, partitions: Sequence[tuple], kind: str = "replace",
-                       fmt: str = "parquet", codec: str = DEFAULT_CODEC, spec: Scd2Spec = DEFAULT_SPEC, **numbers) -> MergeReport:
+                       fmt: str = "parquet", codec: str = DEFAULT_CODEC, spec: Scd2Spec = DEFAULT_SPEC, arranged: bool = False, **numbers) -> MergeReport:
     """Put ``rows`` in place of the ``(to_month, from_month)`` partitions named.
 
     The rows may come from the replica itself.  They are staged and swapped in
     like those of a staged merge, so the next merge completes a change that has
-    stopped.  Rows are expected to fall in the named partitions.
+    stopped.  Rows are expected to fall in the named partitions.  ``arranged`` rows
+    are written by the tasks they are in, one file for each partition there.
     """
     change = _Merge(spark, replica.rstrip("/"), f"{kind}-{uuid.uuid4().hex[:16]}", spec)
     named = sorted({(str(a), str(b)) for a, b in partitions})
     change.log.record("started", strategy=kind, fmt=fmt, codec=codec, keep_undo=False, loads=None, schema=rows.schema.json(), began=time.time(),
                       quarantine=None, months=[], rewritten=named, emptied=[], gaining=[], expected=None, numbers=numbers)
     stage = unique_child(change.log.path, "stage")
-    write_replica(rows, stage, fmt, "errorifexists", codec, spec)
+    write_table(rows, stage, fmt, "errorifexists", codec, spec.partition_columns, cluster=not arranged)
     change.log.record("staged", stage=stage)
     return change.swap_in()
 

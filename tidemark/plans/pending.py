@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import is_open, qcol
 from tidemark.operators.increment import valid_rows
 from tidemark.plans import current
+from tidemark.plans import monthly_mart as mart
 from tidemark.plans.ledger import applied_loads, load_ids, merge_id_of
 from tidemark.plans.merge import finish_merges, merge_dynamic, merge_statistics
 from tidemark.sources.tables import read_replica
@@ -38,23 +39,30 @@ def load_statistics(spark: SparkSession, replica: str, spec: Scd2Spec = DEFAULT_
                        "touched_months", "emptied_months", "open_rows", "closed_rows", "seconds").orderBy(spec.load_id)
 
 
-def run_pending(spark: SparkSession, replica: str, increment: DataFrame, fmt: str = "parquet", current_table: str | None = None,
+def run_pending(spark: SparkSession, replica: str, increment: DataFrame, fmt: str = "parquet", current_table: str | None = None, monthly_mart: str | None = None,
                 merge: Callable = merge_dynamic, spec: Scd2Spec = DEFAULT_SPEC, **options) -> list:
     """Merge the loads of ``increment`` that aren't in the replica yet, by
     ascending load id, and return their ids.
 
     A wrong count stops the run with :class:`tidemark.plans.merge.CountMismatch`;
-    later loads then wait.  ``current_table`` names the table of current rows to keep up to date.
+    later loads then wait.  ``current_table`` names the table of current rows to keep up to date,
+    ``monthly_mart`` the monthly figures.
     """
     finish_merges(spark, replica, spec)
     done = applied_loads(spark, replica)
     todo = [x for x in load_ids(increment, spec) if x not in done]
     if current_table:
         current.follow_replica(spark, current_table, replica, fmt, spec=spec)
+    if monthly_mart:
+        mart.follow(spark, monthly_mart, replica, fmt, spec)
     for load in todo:
         rows = increment.where(qcol(spec.load_id) == F.lit(load))
         totals = replica_totals(spark, replica, fmt, spec)
+        if monthly_mart:
+            mart.prepare(spark, monthly_mart, replica, rows, load, merge_id_of([load]), fmt, spec)
         merge(spark, replica, rows, fmt, loads=[load], merge_id=merge_id_of([load]), check=totals, spec=spec, **options)
         if current_table:
             current.follow_replica(spark, current_table, replica, fmt, valid_rows(rows, spec), merge_id_of([load]), spec)
+        if monthly_mart:
+            mart.follow(spark, monthly_mart, replica, fmt, spec)
     return todo

@@ -46,6 +46,10 @@ class ProgressLog:
                 return json.loads(files.read_text(self.spark, self._file(n, s)))
         raise KeyError(step)
 
+    def all_info(self, step: str) -> list[dict]:
+        """What each recording of a step has told, oldest first."""
+        return [json.loads(files.read_text(self.spark, self._file(n, s))) for n, s in self.steps() if s == step]
+
     def finished_at(self) -> int:
         """Modification time of the last recorded step (0 when empty)."""
         steps = self.steps()

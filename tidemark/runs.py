@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import qcol
 from tidemark.operators import history, increment as inc, mart, merge, quality, reconcile, snapshot
 from tidemark.plans import current as current_table
-from tidemark.plans import ledger, load, maintenance, partitions, pending, tuning
+from tidemark.plans import clustering, ledger, load, maintenance, monthly_mart, partitions, pending, tuning
 from tidemark.plans.merge import MergeStopped, merge_dynamic, merge_staged, merge_statistics, undo_merge
 from tidemark.sources import files
 from tidemark.sources.scratch import new_dir
@@ -162,6 +162,16 @@ def compact_replica(spark: SparkSession, folder: str) -> DataFrame:
     return _read_replica(spark, folder, path)
 
 
+def cluster_replica_by_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge both increments, give the files of each partition separate id
+    ranges, and report them, so that one account's history is found in few files."""
+    path = _load_replica(spark, folder)
+    for name in (INCR, INCR2):
+        merge_dynamic(spark, path, table(spark, folder, name), "parquet")
+    clustering.cluster_by_key(spark, path, spec=SPEC)
+    return clustering.key_ranges(spark, path, spec=SPEC)
+
+
 # Merges ---------------------------------------------------------------------
 
 def scd2_merge_dynamic(spark: SparkSession, folder: str) -> DataFrame:
@@ -292,6 +302,14 @@ def run_pending_loads(spark: SparkSession, folder: str) -> DataFrame:
     return pending.load_statistics(spark, path, SPEC)
 
 
+def refresh_monthly_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep the monthly figures up to date while both increments are merged
+    load by load, and list the figures that each load changed."""
+    path, mart_path = _load_replica(spark, folder), new_dir(spark, "monthly-mart")
+    pending.run_pending(spark, path, _both(spark, folder), monthly_mart=mart_path)
+    return monthly_mart.figure_changes(spark, mart_path)
+
+
 def overlapping_merges(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the second increment while the merge of the first stands
     unfinished, then start that of the first again."""
@@ -565,6 +583,11 @@ def party_current_holdings(spark: SparkSession, folder: str) -> DataFrame:
     return mart.party_holdings(_history(spark, folder), spec=SPEC)
 
 
+def party_holdings_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts and total balance of each owner over time, after both loads."""
+    return mart.holdings_history(_history(spark, folder), spec=SPEC)
+
+
 def heavy_parties(spark: SparkSession, folder: str) -> DataFrame:
     return mart.heavy_parties(_history(spark, folder), spec=SPEC)
 
