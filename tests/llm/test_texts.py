@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import gzip
+import hashlib
 import random
 import re
+import time
 from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.llm import (decontamination, fingerprints, language_id, mixing, sharding, simhash_dedup, substring_index,
                           suffix_dedup, url_filter, warc)
@@ -222,6 +225,41 @@ def test_archives_survive_damage(spark):
     assert {r["record_id"] for r in rest if "record_id" in r} >= {r["record_id"] for r in sound[3:-1]}
 
 
+def test_archives_are_bounded_and_gaps_are_listed(spark):
+    # Pages of all size classes, some equal, and a null one.
+    texts = ["a" * 70_000, "é" * 40_000, "b" * 70_000, "b" * 70_000, "c" * 5_000_000, "d" * 5_000_000, "short", None] + ["e" * 1200] * 3
+    pages = spark.createDataFrame(list(enumerate(texts)), "page_id long, html string").withColumn("url", F.lit("u"))
+    path = new_dir(spark, "archive")
+    warc.write_archives(pages.coalesce(1), path)
+    found = warc.read_archives(spark, path)
+    by_file = found.groupBy("file").agg(F.max("payload_bytes").alias("most"), F.count("*").alias("n")).collect()
+    assert sum(r["most"] > 1 << 22 for r in by_file) == 2 and all(r["n"] == 1 for r in by_file if r["most"] > 1 << 22)
+    number = lambda name: name and int(re.search(r"\d+", name)[0])
+    told = {number(r["record_id"]): (r["record_type"], number(r["refers_to"]), r["payload_bytes"], r["payload_digest"]) for r in found.collect()}
+    for i, text in enumerate(texts):
+        data = (text or "").encode()
+        last = max(j for j, other in enumerate(texts) if other == text)
+        revisits = len(data) >= 1000 and last != i
+        assert told[i] == ("revisit" if revisits else "response", last if revisits else None, len(data), hashlib.sha1(data).hexdigest())
+    gaps = new_dir(spark, "gaps")
+    assert warc.quarantine_gaps(found, gaps) == 0
+    # Made up for the test: an archive of noise.
+    spark.createDataFrame([("noise",)], "value string").write.text(noise := new_dir(spark, "noise"))
+    assert warc.quarantine_gaps(warc.read_archives(spark, noise), new_dir(spark, "gaps")) == 1
+
+
+def test_reading_members_takes_linear_time():
+    member = gzip.compress(b"WARC/1.0\r\nContent-Length: 3000\r\n\r\n" + random.Random(1).randbytes(3000) + b"\r\n\r\n")
+
+    def seconds(members):
+        data, began = member * members, time.process_time()
+        assert len(list(warc.salvage(data))) == members
+        return time.process_time() - began
+
+    seconds(100)
+    assert seconds(16_000) < 8 * seconds(4_000)
+
+
 def test_a_damaged_gzip_member_keeps_its_sound_records():
     # Made up for the test: records of one member, one of them with a wrong length.
     record = lambda i, size=4: b"WARC/1.0\r\nWARC-Record-ID: %d\r\nContent-Length: %d\r\n\r\ntext\r\n\r\n" % (i, size)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import logging
 import re
 import zlib
 from collections.abc import Iterator
@@ -22,7 +23,12 @@ from pyspark.sql import functions as F
 from tidemark.llm.tables import keep, table
 from tidemark.sources.scratch import new_dir
 
+log = logging.getLogger(__name__)
+
 LEAST_REVISIT_BYTES = 1000
+# Largest payload, and how many records of up to that size share an archive: with 128 MB of
+# payload at most, or a single record, each fits the task that reads it.
+FILE_RECORDS = ((1 << 16, 2000), (1 << 22, 32), (None, 1))
 END = b"\r\n\r\n"
 VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 STARTS = re.compile(rb"WARC/1\.[01]\r\n|\x1f\x8b\x08")
@@ -47,18 +53,21 @@ def _line(name: str, value: Column) -> Column:
 
 
 def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url",
-                   payload_col: str = "html", date: str = "1970-01-01T00:00:00Z", records_per_file: int = 2000) -> None:
+                   payload_col: str = "html", date: str = "1970-01-01T00:00:00Z") -> None:
     """Write one record per page to new archives below ``path``.
 
     A payload is stored once if it has :data:`LEAST_REVISIT_BYTES` or more:
     the page with the largest id gets the response record, the others refer to it.
-    A null payload is empty; a null address leaves out its header.
+    A null payload is empty; a null address leaves out its header.  Archives
+    are bounded in size, see :data:`FILE_RECORDS`.
     """
     payload = F.coalesce(F.col(payload_col), F.lit(""))
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), payload.alias("payload"),
                         F.sha1(payload).alias("digest"), F.octet_length(payload).alias("size"))
+    sizes = keep(rows.select("id", "digest", "size"), "warc-sizes")
     # Kept first, so that Spark knows its size before it plans the join.
-    responses = keep(pick_responses(rows.select("id", "digest", "size")), "warc-responses")
+    responses = keep(pick_responses(sizes), "warc-responses")
+    largest = sizes.agg(F.max("size")).first()[0] or 0
     rows = rows.join(responses, "digest", "left")
     revisit = F.col("response_id").isNotNull() & ~F.col("response_id").eqNullSafe(F.col("id"))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
@@ -74,8 +83,13 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "), block.cast("string"),
         F.lit("\r\n\r\n"), http, F.when(revisit, "").otherwise(F.col("payload")))
     # The separator that the text writer puts after each value is the end of a record.
-    rows.select(record.alias("value")).write.option("lineSep", END.decode()).option(
-        "maxRecordsPerFile", records_per_file).text(path)
+    above = -1
+    for most, records in FILE_RECORDS:
+        if above < largest:
+            fitting = rows.where(F.col("size") > above) if most is None or largest <= most else rows.where(F.col("size").between(above + 1, most))
+            fitting.select(record.alias("value")).write.mode("errorifexists" if above < 0 else "append").option(
+                "lineSep", END.decode()).option("maxRecordsPerFile", records).text(path)
+            above = largest if most is None else most
 
 
 # Reading
@@ -86,12 +100,15 @@ class Damaged(ValueError):
 
 def _member(data: memoryview, start: int) -> tuple[bytes, int, str]:
     """Content and end of the gzip member at ``start``, and a problem if its end is cut off."""
-    unzip = zlib.decompressobj(31)
+    unzip, content, at, step = zlib.decompressobj(31), [], start, 1 << 12
     try:
-        content = unzip.decompress(data[start:])
+        # In growing steps: what follows the member is copied each time, and must not be the whole rest.
+        while at < len(data) and not unzip.eof:
+            content.append(unzip.decompress(data[at:at + step]))
+            at, step = min(at + step, len(data)), min(2 * step, 1 << 20)
     except zlib.error as e:
         raise Damaged(f"gzip: {e}") from None
-    return content, len(data) - len(unzip.unused_data), "" if unzip.eof else "gzip: member is cut off"
+    return b"".join(content), at - len(unzip.unused_data), "" if unzip.eof else "gzip: member is cut off"
 
 
 def _digest_matches(given: str, payload: bytes) -> bool:
@@ -201,12 +218,24 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = True) ->
     return files.select("path", "content").mapInArrow(read, schema)
 
 
-def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive all pages of a folder and list what the archives hold."""
+def quarantine_gaps(found: DataFrame, path: str) -> int:
+    """Write the gaps among what :func:`read_archives` has found to a new table:
+    ``file``, ``start``, ``length`` and ``problem``.  Returns how many there are, and logs it if any."""
+    found.where("problem is not null").select("file", "start", "length", "problem").write.parquet(path)
+    lost = found.sparkSession.read.parquet(path).agg(F.count("*"), F.sum("length")).first()
+    if lost[0]:
+        log.warning("%d unreadable gaps of %d bytes in all are listed in %s", *lost, path)
+    return lost[0]
+
+
+def archive_pages(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Archive all pages of a folder and list what the archives hold.  What
+    can't be read back is listed at ``quarantine``, by default in the scratch folder."""
     path = new_dir(spark, "warc")
     write_archives(table(spark, folder, "pages"), path)
     number = lambda c: F.regexp_extract(c, r"urn:page:(-?\d+)", 1).try_cast("long")
-    rows = read_archives(spark, path, with_payload=False)
+    rows = keep(read_archives(spark, path, with_payload=False), "warc-records")
+    quarantine_gaps(rows, quarantine or new_dir(spark, "warc-gaps"))
     return rows.where("problem is null").select(
         number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         number("refers_to").alias("refers_to"), "target_uri")
