@@ -144,3 +144,37 @@ def test_a_replica_without_partitions_is_refused(spark):
     for schema in (None, rows.schema):
         with pytest.raises(LayoutError):
             merge_dynamic(spark, path, increment(spark, (1, 1)), schema=schema)
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "orc"])
+@pytest.mark.parametrize("run", [merge_dynamic, merge_staged])
+def test_a_merge_rewrites_only_the_files_that_lose_rows(spark, run, fmt):
+    path = replica(spark, fmt)
+    for first in (10, 20, 30):
+        write_replica(months(spark.createDataFrame([(first + i, i, DAY, OPEN) for i in range(5)], COLUMNS)), path, fmt)
+    listed = lambda: {r[0]: r[1] for r in spark.read.format(fmt).load(path).groupBy("_metadata.file_path").agg({"id": "min"}).collect()}
+    before, rows = listed(), state(spark, path, fmt)
+    report = run(spark, path, increment(spark, (21, 1), (22, 1)), fmt, keep_undo=True)
+    assert {before[f] for f in before.keys() - listed().keys()} == {20}
+    assert report.numbers["rewritten_rows"] == 3
+    assert state(spark, path, fmt) == sorted((i, CLOSED if i in (21, 22) else end) for i, end in rows)
+    undo_merge(spark, path)
+    assert listed() == before
+
+
+def test_single_files_come_back_after_a_stop_while_writing(spark, monkeypatch):
+    path = replica(spark)
+    for first in (10, 20):
+        write_replica(months(spark.createDataFrame([(first, 0, DAY, OPEN), (first + 1, 0, DAY, OPEN)], COLUMNS)), path)
+    before = state(spark, path)
+
+    def failing(*a, **k):
+        write_replica(*a, **k)
+        raise OSError("stopped")
+
+    monkeypatch.setattr(merge, "write_replica", failing)
+    with pytest.raises(OSError):
+        merge_dynamic(spark, path, increment(spark, (10, 1)))
+    monkeypatch.undo()
+    merge.finish_merges(spark, path)
+    assert state(spark, path) == before

@@ -9,8 +9,8 @@ import uuid
 from tidemark.operators import merge
 from tidemark.operators.increment import closing_keys, prepare_increment, valid_rows
 from tidemark.plans.load import initial_load
-from tidemark.plans.merge import merge_dynamic, touched_target
-from tidemark.sources.tables import read_table
+from tidemark.plans.merge import merge_dynamic
+from tidemark.sources.tables import open_partition_dirs, read_partitions, read_table
 
 from .test_merge_jobs import INCR_SCHEMA, OPEN, SCHEMA, me
 
@@ -53,7 +53,7 @@ def test_survivor_scan_is_pruned_to_touched_open_partitions(spark, scratch):
     full = read_table(spark, path, "parquet", schema)
     plan = merge.surviving_open_rows(full, keys, months)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "eff_to_month" in plan and "eff_from_month" in plan
-    direct = touched_target(spark, path, "parquet", schema, months, merge.DEFAULT_SPEC)
+    direct = read_partitions(spark, path, "parquet", schema, open_partition_dirs(spark, path, months, merge.DEFAULT_SPEC))
     assert len(direct.inputFiles()) == len(months)
 
 

@@ -75,12 +75,24 @@ def _matched_flags(touched: DataFrame, keys: DataFrame, spec: Scd2Spec) -> DataF
     return touched.join(k, spec.version_key, "left").withColumn(_MATCHED, F.coalesce(F.col(_MATCHED), F.lit(False)))
 
 
-def effects_by_month(target: DataFrame, keys: DataFrame, spec: Scd2Spec = DEFAULT_SPEC) -> dict:
-    """For each start month of ``target`` (open rows) how many rows a closing
-    key matches and how many stay.  Reads key columns only; the result is bounded by the calendar."""
-    narrow = target.select(*[qcol(c) for c in spec.version_key], qcol(spec.from_month))
-    flags = _matched_flags(narrow, keys, spec).groupBy(spec.from_month)
-    return {r[0]: (r[1], r[2]) for r in flags.agg(F.count_if(F.col(_MATCHED)), F.count_if(~F.col(_MATCHED))).collect()}
+def effects_by_month(target: DataFrame, keys: DataFrame, spec: Scd2Spec = DEFAULT_SPEC) -> list:
+    """For each start month of ``target``, open rows read from files, how many
+    rows a closing key matches (``removed``) and how many stay (``remain``).
+
+    ``files`` names the files that lose rows if they are less than half of the
+    month's, else it is null; ``rewritten`` are the rows that stay in files
+    to be written anew.  Reads key columns only.
+    """
+    narrow = target.select(*[qcol(c) for c in spec.version_key], qcol(spec.from_month), F.col("_metadata.file_name").alias("_file"))
+    by_file = _matched_flags(narrow, keys, spec).groupBy(spec.from_month, "_file").agg(
+        F.count_if(F.col(_MATCHED)).alias("gone"), F.count_if(~F.col(_MATCHED)).alias("stay"))
+    hit = F.col("gone") > 0
+    months = by_file.groupBy(spec.from_month).agg(
+        F.sum("gone").alias("removed"), F.sum("stay").alias("remain"), F.count_if(hit).alias("hit"), F.count("*").alias("all"),
+        F.coalesce(F.sum(F.when(hit, F.col("stay"))), F.lit(0)).alias("in_hit"), F.collect_list(F.when(hit, F.col("_file"))).alias("names"))
+    few = F.col("hit") * 2 < F.col("all")
+    return months.select(qcol(spec.from_month).alias("month"), "removed", "remain", F.when(few, F.col("names")).alias("files"),
+                         F.when(few, F.col("in_hit")).otherwise(F.col("remain")).alias("rewritten")).where("removed > 0").collect()
 
 
 def emptied_partitions(target: DataFrame, keys: DataFrame, months: Sequence, spec: Scd2Spec = DEFAULT_SPEC) -> DataFrame:

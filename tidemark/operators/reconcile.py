@@ -1,8 +1,8 @@
 """Checks of a merged replica against its inputs.
 
 Counts come from single-pass conditional aggregations (partial aggregation
-on every map task, one tiny final step); row-level checks compare multisets
-with one shuffle of tagged rows instead of a join on every column.
+on every map task, one tiny final step).  Row-level checks sum up hashes of the rows of each
+partition, then compare multisets where the sums differ, with one shuffle of tagged rows.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, LongType, MapType, StringType, StructField, StructType
 
 from tidemark.functions import is_closed_end, is_open, qcol
 from tidemark.spec import DEFAULT_SPEC, Scd2Spec
@@ -99,6 +99,46 @@ def reconcile_counts_literal(spark: SparkSession, base: DataFrame, increment: Da
     return _checks(spark, [("open", n + inc["new"], r["open_rows"]), ("closed", inc["closed"], r["closed_rows"])], False)
 
 
+def _row_hashes(df: DataFrame, columns: Sequence[str]) -> list:
+    """Two hashes of whole rows.  Hash functions pass over nulls, so it is hashed too where they are."""
+    options = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    values = [F.to_json(qcol(c), options) if isinstance(df.schema[c].dataType, (ArrayType, MapType, StructType)) else qcol(c) for c in columns]
+    values.append(F.concat(*[qcol(c).isNull().cast("int").cast("string") for c in columns]))
+    return [F.xxhash64(*values), F.xxhash64(F.lit(1), *values)]
+
+
+def differing_partitions(a: DataFrame, b: DataFrame, spec: Scd2Spec = DEFAULT_SPEC) -> list[tuple]:
+    """Partitions whose multisets of rows differ, found without moving rows:
+    each side is summed up to a row count and two sums of row hashes per
+    partition, which don't depend on the order of rows.  Bounded by the calendar."""
+    def side(df: DataFrame, sign: int) -> DataFrame:
+        sums = [F.lit(1), *_row_hashes(df, a.columns)]
+        return df.select(*[qcol(c) for c in spec.partition_columns], *[(F.lit(sign) * x.cast("decimal(20,0)")).cast("decimal(20,0)").alias(f"_{i}") for i, x in enumerate(sums)])
+
+    total = side(a, 1).unionByName(side(b, -1)).groupBy(*spec.partition_columns).agg(*[F.sum(f"_{i}").alias(f"_{i}") for i in range(3)])
+    return [tuple(r) for r in total.where("_0 != 0 or _1 != 0 or _2 != 0").select(*spec.partition_columns).collect()]
+
+
+def _only(df: DataFrame, partitions: list[tuple], spec: Scd2Spec) -> DataFrame:
+    """The rows of the given partitions; the other directories aren't read."""
+    if not partitions:
+        return df.where(F.lit(False))
+    pruned, same = df, F.lit(True)
+    for c, values in zip(spec.partition_columns, zip(*partitions)):
+        known = qcol(c).isin([v for v in set(values) if v is not None])
+        pruned = pruned.where(known | qcol(c).isNull() if None in values else known)
+        same = same & qcol(c).eqNullSafe(F.col(f"_{c}"))
+    listed = df.sparkSession.createDataFrame(partitions, StructType([StructField(f"_{c}", df.schema[c].dataType) for c in spec.partition_columns]))
+    return pruned.join(listed, same, "left_semi")
+
+
+def replica_diff(expected: DataFrame, actual: DataFrame, spec: Scd2Spec = DEFAULT_SPEC) -> DataFrame:
+    """:func:`multiset_diff` of two replicas.  Whole rows are compared only in
+    partitions whose hash sums differ, which are found first."""
+    hit = differing_partitions(expected, actual, spec)
+    return multiset_diff(_only(expected, hit, spec), _only(actual, hit, spec))
+
+
 def multiset_diff(expected: DataFrame, actual: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Distinct rows whose number of copies differs between two frames, with
     ``expected_copies`` and ``actual_copies``.  Every column takes part,
@@ -116,8 +156,10 @@ def multiset_diff(expected: DataFrame, actual: DataFrame, columns: Sequence[str]
 
 def compare_partitions(a: DataFrame, b: DataFrame, spec: Scd2Spec = DEFAULT_SPEC) -> DataFrame:
     """Per partition whose multisets of rows differ: rows in each replica and
-    the number of rows (counting copies) not matched in the other."""
-    cols = a.columns
+    the number of rows (counting copies) not matched in the other.  Whole rows
+    are compared only in partitions whose hash sums differ."""
+    cols, hit = a.columns, differing_partitions(a, b, spec)
+    a, b = _only(a, hit, spec), _only(b, hit, spec)
     d = (
         a.select(*[qcol(c) for c in cols]).withColumn("_a", F.lit(1)).withColumn("_b", F.lit(0))
         .unionByName(b.select(*[qcol(c) for c in cols]).withColumn("_a", F.lit(0)).withColumn("_b", F.lit(1)))

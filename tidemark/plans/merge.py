@@ -8,8 +8,8 @@ Both strategies start alike:
    replica's columns;
 4. persist the closing keys and count, from the key columns of the touched
    open partitions, how many rows each of them loses;
-5. list the files of the partitions that gain rows, then set those that lose
-   rows aside, one directory each.
+5. list the files of the partitions that gain rows, then set what loses rows
+   aside: single files where they are less than half of a partition's, else its directory.
 
 They differ in how they write the survivors (an anti join of the rows set
 aside with the closing keys) and the increment:
@@ -22,7 +22,7 @@ Neither is atomic on plain files: there must be a single writer and no reader
 while a merge runs.  But a merge may stop at any point.  The next one, whatever its
 strategy, first completes a merge whose rows are staged, and takes back one that
 stopped while it was writing, so that no merge ever works on half of another.
-With ``keep_undo`` the partitions set aside are kept and :func:`undo_merge` restores them.
+With ``keep_undo`` the files set aside are kept and :func:`undo_merge` restores them.
 
 Partitions that lose no row are only appended to.  Rerunning a merge appends
 its rows again unless it is named; use :mod:`tidemark.plans.ledger` for loads.
@@ -32,6 +32,7 @@ from __future__ import annotations
 
 import json
 import logging
+import re
 import time
 import uuid
 from collections.abc import Sequence
@@ -55,6 +56,7 @@ log = logging.getLogger(__name__)
 
 RUNNING, FINISHED = f"{STATE_DIR}/running", f"{STATE_DIR}/merges"
 QUARANTINE = "quarantine"
+PLAIN_NAME = re.compile(r"[\w.=-]+")       # of a file that Spark can be told to read alone
 STEPS = ("started", "staged", "dropped", "moved", "done")
 
 
@@ -100,13 +102,6 @@ def replica_schema(spark: SparkSession, path: str, fmt: str, schema: StructType
     return schema
 
 
-def touched_target(spark: SparkSession, replica: str, fmt: str, schema: StructType, months, spec: Scd2Spec) -> DataFrame:
-    """The open partitions of the touched months, read by directory: a merge
-    lists and reads only what it rewrites, however many partitions the
-    replica has."""
-    return tables.read_partitions(spark, replica, fmt, schema, tables.open_partition_dirs(spark, replica, months, spec))
-
-
 def quarantine(increment: DataFrame, path: str, spec: Scd2Spec = DEFAULT_SPEC) -> str:
     """Write the increment's invalid rows, with their reason, to the new
     location ``path`` (an existing one is an error, never replaced)."""
@@ -145,26 +140,37 @@ class _Merge:
         qpath = quarantine(increment, unique_child(quarantine_path or self.log.path, QUARANTINE), spec)
         valid = prepare_increment(valid_rows(increment, spec), schema, spec)
         keys = closing_keys(valid, spec).persist(StorageLevel.MEMORY_AND_DISK)
-        effects = effects_by_month(tables.read_partitions(spark, replica, fmt, schema, dirs), keys, spec)
+        effects = effects_by_month(tables.read_partitions(spark, replica, fmt, schema, dirs), keys, spec) if dirs else []
         gains = {tuple(map(str, r[:2])): r[2] for r in valid.groupBy(*spec.partition_columns).count().collect()}
         opened_in = str(spec.open_end)
-        rewritten = {(opened_in, str(m)): left for m, (removed, left) in effects.items() if removed}
+        losing = {(opened_in, str(e["month"])): e["remain"] for e in effects}
+        single = {(opened_in, str(e["month"])): e["files"] for e in effects if e["files"] and all(map(PLAIN_NAME.fullmatch, e["files"]))}
+        rewritten = [p for p in losing if p not in single]
         expected = None
         if check:
-            before = self.counts([k for k in gains if k not in rewritten], fmt, schema) | rewritten
-            expected = [[*k, gains.get(k, 0) + before.get(k, 0)] for k in {*gains, *rewritten}]
-        removed = sum(n for n, _ in effects.values())
+            before = self.counts([k for k in gains if k not in losing], fmt, schema) | losing
+            expected = [[*k, gains.get(k, 0) + before.get(k, 0)] for k in {*gains, *losing}]
+        removed = sum(e["removed"] for e in effects)
         opened = sum(n for (to, _), n in gains.items() if to == opened_in)
         self.log.record("started", strategy=strategy, fmt=fmt, codec=codec, keep_undo=keep_undo, loads=loads, schema=schema.json(),
                         began=self.began, quarantine=qpath if quarantine_path else qpath.rsplit("/", 1)[1], months=[str(m) for m in months], rewritten=sorted(rewritten),
-                        emptied=sorted(m for (_, m), left in rewritten.items() if not left), gaining=sorted(gains), expected=expected, numbers={
+                        emptied=sorted(m for (_, m), left in losing.items() if not left), gaining=sorted({*gains, *single}), expected=expected, numbers={
                             "invalid_rows": spark.read.parquet(qpath).count(), "removed_rows": removed,
-                            "appended_rows": sum(gains.values()), "touched_months": len(rewritten),
-                            "emptied_months": sum(n == 0 for n in rewritten.values()), "rewritten_rows": sum(rewritten.values()),
+                            "appended_rows": sum(gains.values()), "touched_months": len(losing),
+                            "emptied_months": sum(n == 0 for n in losing.values()),
+                            "rewritten_rows": sum(e["rewritten"] if (opened_in, str(e["month"])) in single else e["remain"] for e in effects),
                             "open_rows": check and check[0] - removed + opened,
                             "closed_rows": check and check[1] + sum(gains.values()) - opened})
+        if single:
+            self.log.record("files", files=[[*p, name] for p, names in sorted(single.items()) for name in names])
         return valid, keys
 
+    def apart(self, plog: ProgressLog, *roots: str) -> list[tuple[str, ...]]:
+        """What loses rows, under each of the given roots: directories, then single files."""
+        alone = plog.info("files")["files"] if "files" in plog.done() else []
+        return [tuple(self.partition(r, *p) for r in roots) for p in plog.info("started")["rewritten"]] + [
+            tuple(f"{self.partition(r, to, start)}/{name}" for r in roots) for to, start, name in alone]
+
     def dirs(self, partitions) -> list[str]:
         """The partitions' directories in the replica, as far as they exist; one listing for each end month."""
         found = {to: set(files.list_dirs(self.spark, f"{self.replica}/{self.spec.to_month}={to}")) for to in {p[0] for p in partitions}}
@@ -175,16 +181,16 @@ class _Merge:
         return {tuple(map(str, r[:2])): r[2] for r in rows.groupBy(*self.spec.partition_columns).count().collect()}
 
     def survivors(self, root: str, keys: DataFrame) -> DataFrame | None:
-        """The open rows under ``root`` that stay, of the partitions that lose some."""
+        """The open rows under ``root`` that stay, of the files that lose some."""
         info = self.log.info("started")
-        months = [date.fromisoformat(m) for _, m in info["rewritten"]]
-        if not months:
+        paths = [path for path, in self.apart(self.log, root)]
+        if not paths:
             return None
-        target = touched_target(self.spark, root, info["fmt"], StructType.fromJson(json.loads(info["schema"])), months, self.spec)
-        return surviving_open_rows(target, keys, months, self.spec)
+        target = tables.read_partitions(self.spark, root, info["fmt"], StructType.fromJson(json.loads(info["schema"])), paths)
+        return surviving_open_rows(target, keys, [date.fromisoformat(m) for m in info["months"]], self.spec)
 
     def set_aside(self, step: str) -> str:
-        """List the files that are there, then move the partitions that lose rows out of the replica."""
+        """List the files that are there, then move what loses rows out of the replica."""
         info, plog = self.log.info("started"), self.log
         if "listed" not in plog.done():
             grown = self.dirs([p for p in info["gaining"] if p not in info["rewritten"]])
@@ -195,8 +201,7 @@ class _Merge:
         if step == "rewriting":
             plog.record(step)
         aside = f"{plog.path}/undo"
-        for partition in info["rewritten"]:
-            source, target = (self.partition(root, *partition) for root in (self.replica, aside))
+        for source, target in self.apart(plog, self.replica, aside):
             if files.exists(self.spark, source) and not files.exists(self.spark, target):
                 files.rename(self.spark, source, target)
         if step != "rewriting":
@@ -217,11 +222,10 @@ class _Merge:
 
     def take_back(self, path: str) -> None:
         """Return the replica to its state before this merge: remove the files
-        that weren't there and move the partitions set aside back."""
+        that weren't there and move what was set aside back."""
         spark, plog = self.spark, ProgressLog(self.spark, path)
         info, aside = plog.info("started"), f"{path}/undo"
-        for partition in info["rewritten"]:
-            source, target = (self.partition(root, *partition) for root in (aside, self.replica))
+        for source, target in self.apart(plog, aside, self.replica):
             if files.exists(spark, source):
                 files.delete(spark, target)
                 files.rename(spark, source, target)

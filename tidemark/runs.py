@@ -495,7 +495,7 @@ def reconcile_counts_literal(spark: SparkSession, folder: str) -> DataFrame:
 def reconcile_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Row-level check of the written merge against the merge rule."""
     expected = merge.apply_increments(_base(spark, folder), [_valid(spark, folder)], SPEC)
-    return reconcile.multiset_diff(expected, _merged_first_load(spark, folder))
+    return reconcile.replica_diff(expected, _merged_first_load(spark, folder), SPEC)
 
 
 def compare_replicas(spark: SparkSession, folder: str) -> DataFrame:
