@@ -10,6 +10,7 @@ import time
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,6 +78,18 @@ def test_repeated_passages(docs, monkeypatch, crowded):
     assert {r[0]: tuple(r[1:]) for r in substring_index.without_repeated_passages(docs).collect()} == expected
 
 
+def test_matching_statistics():
+    rng = np.random.default_rng(4)
+    texts = [rng.integers(1, 4, rng.integers(1, 9)).tolist() for _ in range(150)]
+    owner = rng.integers(0, 40, len(texts))
+    line = np.array([x for t in texts for x in (*t, 0)])
+    of = np.repeat(owner, [len(t) + 1 for t in texts])
+    occurs = lambda part, limit: any(o < limit and part == t[k:k + len(part)] for t, o in zip(texts, owner) for k in range(len(t)))
+    expected = [n for t, o in zip(texts, owner) for n in (
+        *(max((k for k in range(1, end + 1) if occurs(t[end - k:end], o)), default=0) for end in range(1, len(t) + 1)), 0)]
+    assert substring_index.OwnedIndex(line, of).matching_statistics(line, of).tolist() == expected
+
+
 def test_merging_runs_gives_the_order_and_the_shared_prefixes():
     rng = random.Random(1)
     runs = [sorted(bytes(rng.choice(b"ab") for _ in range(rng.randint(0, 12))) for _ in range(n)) for n in (9, 0, 14, 1, 7)]

@@ -160,6 +160,14 @@ def window_runs(part_hash: np.ndarray, ends: np.ndarray, window: int, part: int)
     return Runs(at[:-1][good], at[1:][good], least[at[:-1]][good])
 
 
+def cut_runs(runs: Runs, most: int) -> Runs:
+    """Runs of at most ``most`` windows; a part that repeats within its windows makes longer ones."""
+    pieces = -(-(runs.stop - runs.start) // most)
+    of = np.repeat(np.arange(len(pieces)), pieces)
+    start = runs.start[of] + most * (np.arange(len(of)) - (np.cumsum(pieces) - pieces)[of])
+    return Runs(start, np.minimum(start + most, runs.stop[of]), runs.key[of])
+
+
 def part_hashes(values: np.ndarray, part: int) -> np.ndarray:
     """Hash of the ``part`` items from each item on; parts that span texts occur in no whole window."""
     start = np.arange(max(0, len(values) - part + 1))
