@@ -8,6 +8,7 @@ is collected and broadcast; larger sets only let more rows through.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,3 +30,16 @@ def build_filter(keys: DataFrame, column: str, bits: int = FILTER_BITS) -> np.nd
 def may_contain(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
     slot = (keys >> np.uint64(7)) & np.uint64(len(words) * 64 - 1)
     return (words[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) != 0
+
+
+def sift(df: DataFrame, key: str, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``df`` whose ``key`` is certainly not in ``listed``, and the
+    others, which an exact join has to settle.  The first ones need no shuffle."""
+    hashed = F.xxhash64(key)
+    shared = df.sparkSession.sparkContext.broadcast(build_filter(listed.select(hashed.alias("hash")), "hash"))
+
+    @F.pandas_udf("boolean")
+    def maybe_listed(hashes: pd.Series) -> pd.Series:
+        return pd.Series(may_contain(shared.value, hashes.to_numpy().view(np.uint64)))
+
+    return df.where(~maybe_listed(hashed)), df.where(maybe_listed(hashed))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
+from tidemark.llm.key_filter import sift
 from tidemark.llm.tables import document_key, free_name, keep, one_of_each, table
 from tidemark.llm.votes import differing_bits, hex_digits, majority_bits
 from tidemark.llm.words import ascii_lower, run_text, runs_of_words, words
@@ -100,7 +101,10 @@ def first_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     keyed = docs.withColumn(key, document_key(id_col, text_col))
     groups = near_duplicates(keyed.where(F.col(key).isNotNull()), key, text_col)
     copies = keep(groups.where(F.col(key) != F.col("component_id")).select(key).distinct(), "copies")
-    return one_of_each(keyed, key, but=copies).select(docs.columns)
+    repeated = keyed.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").select(key)
+    # Only texts that may have to go are moved, however long the list is.
+    staying, doubtful = sift(keyed, key, copies.unionByName(repeated))
+    return staying.unionByName(one_of_each(doubtful, key, but=copies)).select(docs.columns)
 
 
 def group_documents(spark: SparkSession, folder: str) -> DataFrame:
