@@ -172,3 +172,17 @@ def test_costs_are_learned_for_each_strategy(spark):
     past = spark.createDataFrame(rows + [("purge", None, None, 9.0)], "strategy string, appended_rows long, rewritten_rows long, seconds double")
     costs = tuning.learn_costs(past)
     assert costs["dynamic"] == pytest.approx((1, 3)) and costs["staged"] == pytest.approx((50, 1)) and set(costs) == {"dynamic", "staged"}
+
+
+def test_a_load_writes_only_its_accounts_to_the_current_table(spark):
+    path, table = new_dir(spark, "replica"), new_dir(spark, "current")
+    write_replica(months(spark.createDataFrame([(i, i, DAY, OPEN) for i in range(1, 13)] + [(12, 12, DAY, OPEN)], COLUMNS)), path)
+    read = lambda: sorted(r["id"] for r in current.read_current_table(spark, table).collect())
+    for load, left, written in ((1, range(2, 13), 12 + 1), (2, range(3, 13), 12 + 2), (3, range(4, 13), 12 + 3)):
+        pending.run_pending(spark, path, increment(spark, (load, load)), current_table=table)
+        assert read() == list(left)
+        assert sum(spark.read.parquet(f.path).count() for f in files.data_files(spark, table)) == written
+    pending.run_pending(spark, path, increment(spark, *[(i, 4) for i in range(4, 9)]), current_table=table)      # half of the table has changed
+    assert read() == [9, 10, 11, 12]
+    pending.run_pending(spark, path, increment(spark, (9, 5)), current_table=table)
+    assert read() == [10, 11, 12]

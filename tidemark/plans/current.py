@@ -1,10 +1,10 @@
 """The flat current-state table: one row per entity, derived from the history.
 
-:func:`refresh_current_table` rebuilds it whole.  :func:`follow_replica` keeps
-it up to date merge by merge: the table is partitioned by a hash bucket
-of the key, with as many buckets as its size asks for, and a load rewrites only
-the buckets holding entities its valid rows touch (dynamic partition
-overwrite), recomputing only those entities from the replica.  Buckets left without rows are removed.
+:func:`refresh_current_table` rebuilds it whole, as a plain table.  :func:`follow_replica` keeps
+it up to date merge by merge and writes only the entities that a load touches: each
+load adds a layer with their new rows, and a mark for those that have no open version left.
+:func:`read_current_table` gives the latest row of every entity.  When the layers hold more than
+half as many rows as the table, they are folded into one, so reading stays cheap.
 """
 
 from __future__ import annotations
@@ -12,24 +12,21 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, IntegerType, StructType
 
 from tidemark.functions import is_open, qcol
 from tidemark.operators.history import current_rows
+from tidemark.operators.lookup import rows_with, rows_without
 from tidemark.plans.merge import merge_statistics
 from tidemark.plans.progress import ProgressLog
-from tidemark.sources import files
 from tidemark.sources.tables import DEFAULT_CODEC, STATE_DIR, read_replica, read_table, write_table
 from tidemark.spec import DEFAULT_SPEC, Scd2Spec
 
-BUCKET = "key_bucket"
-BUCKET_ROWS = 50_000        # a bucket should hold
-
-
-def bucket_of(keys: Sequence[str], buckets: int):
-    return F.pmod(F.xxhash64(*[qcol(k) for k in keys]), F.lit(buckets)).cast("int")
+LAYER, GONE = "key_layer", "key_gone"
+FOLDS = ("a", "b")          # a fold is written beside the table that readers still use
 
 
 def refresh_current_table(replica: DataFrame, path: str, columns: Sequence[str], fmt: str = "parquet",
@@ -39,45 +36,38 @@ def refresh_current_table(replica: DataFrame, path: str, columns: Sequence[str],
     return path
 
 
-def create_current_table(replica: DataFrame, path: str, columns: Sequence[str], buckets: int = 16,
-                         fmt: str = "parquet", codec: str = DEFAULT_CODEC, spec: Scd2Spec = DEFAULT_SPEC) -> str:
-    rows = current_rows(replica, columns, spec=spec).withColumn(BUCKET, bucket_of(spec.keys, buckets))
-    write_table(rows, path, fmt, "errorifexists", codec, [BUCKET])
-    return path
+def create_current_table(replica: DataFrame, path: str, columns: Sequence[str], codec: str = DEFAULT_CODEC, spec: Scd2Spec = DEFAULT_SPEC) -> None:
+    """Write the current rows as the table's first layer.  Only entities with
+    several open rows are grouped; the rows of all others are written as they are read."""
+    k = list(spec.keys)
+    replica = replica.where(is_open(spec))
+    repeated = replica.groupBy(*[qcol(c) for c in k]).count().where("count > 1").select(*k).persist(StorageLevel.MEMORY_AND_DISK)
+    nameless = F.greatest(*[qcol(c).isNull() for c in k], F.lit(False))
+    once = rows_without(replica.where(~nameless), repeated, k).select(*[qcol(c) for c in columns])
+    several = current_rows(rows_with(replica, repeated, k).unionByName(replica.where(nameless)), columns, spec=spec).select(*[qcol(c) for c in columns])
+    _write_whole(once.unionByName(several), path, codec)
+    repeated.unpersist()
+
 
+def _write_whole(rows: DataFrame, path: str, codec: str = DEFAULT_CODEC) -> None:
+    write_table(rows.withColumns({GONE: F.lit(False), LAYER: F.lit(0)}), path, "parquet", "overwrite", codec, [LAYER], cluster=False)
 
-def update_current_table(
-    spark: SparkSession,
-    path: str,
-    replica: DataFrame,
-    touched: DataFrame,
-    schema: StructType,
-    buckets: int = 16,
-    fmt: str = "parquet",
-    codec: str = DEFAULT_CODEC,
-    spec: Scd2Spec = DEFAULT_SPEC,
-) -> list[int]:
-    """Rewrite the buckets of the entities in ``touched`` (a frame of keys).
-
-    ``replica`` is the history after the load; ``schema`` the current table's
-    schema including the bucket column.  Returns the rewritten buckets.
+
+def update_current_table(path: str, replica: DataFrame, touched: DataFrame, columns: Sequence[str], layer: int,
+                         codec: str = DEFAULT_CODEC, spec: Scd2Spec = DEFAULT_SPEC) -> int:
+    """Write the entities in ``touched`` (a frame of keys) as a layer of the table; returns how many they are.
+
+    ``replica`` is the history after the load.  A layer that a stopped run has left is replaced.
     """
     k = list(spec.keys)
-    ids = touched.select(*[qcol(c) for c in k]).distinct().withColumn(BUCKET, bucket_of(k, buckets))
-    hit = sorted(r[0] for r in ids.select(BUCKET).distinct().collect())
-    if not hit:
-        return []
-    columns = [f.name for f in schema.fields if f.name != BUCKET]
-    table = read_table(spark, path, fmt, schema)
-    kept = table.where(F.col(BUCKET).isin(hit)).join(ids.select(*k), k, "left_anti")
-    fresh = current_rows(replica.join(ids.select(*k), k, "left_semi"), columns, spec=spec).withColumn(BUCKET, bucket_of(k, buckets))
-    rows = kept.select(*columns, BUCKET).unionByName(fresh.select(*columns, BUCKET))
-    written = {r[0] for r in rows.select(BUCKET).distinct().collect()}
-    write_table(rows, path, fmt, "overwrite", codec, [BUCKET], dynamic=True)
-    for b in hit:
-        if b not in written:
-            files.delete(spark, files.partition_path(path, [(BUCKET, b)]))
-    return hit
+    kinds = replica.select(*[qcol(c) for c in k]).schema
+    ids = touched.select(*[qcol(c).cast(f.dataType).alias(c) for c, f in zip(k, kinds)]).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    fresh = current_rows(rows_with(replica, ids, k), columns, spec=spec).withColumn("_there", F.lit(True))
+    rows = ids.join(fresh, k, "left").select(*[qcol(c) for c in columns], F.col("_there").isNull().alias(GONE))
+    write_table(rows, f"{path}/{LAYER}={layer}", "parquet", "overwrite", codec, cluster=False)
+    count = ids.count()
+    ids.unpersist()
+    return count
 
 
 def follow_replica(spark: SparkSession, path: str, replica: str, fmt: str = "parquet", touched: DataFrame | None = None,
@@ -95,18 +85,32 @@ def follow_replica(spark: SparkSession, path: str, replica: str, fmt: str = "par
         return
     rows = read_replica(spark, replica, fmt, spec).where(is_open(spec))
     columns = [c for c in rows.columns if c not in (spec.valid_to, *spec.month_columns)]
+    known = {"merge": merges[0], "columns": columns, "keys": list(spec.keys), "schema": rows.select(*columns).schema.json()}
+    other = FOLDS[at is not None and at["fold"] == FOLDS[0]]
     if at and touched is not None and merge_id == merges[0] and at["merge"] == merges[1] and at["columns"] == columns:
-        update_current_table(spark, path, rows, touched, StructType.fromJson(json.loads(at["schema"])), at["buckets"], spec=spec)
-        buckets = at["buckets"]
+        layer = at["layers"] + 1
+        changed = at["changed"] + update_current_table(f"{path}/{at['fold']}", rows, touched, columns, layer, spec=spec)
+        state.record("followed", **known, fold=at["fold"], layers=layer, rows=at["rows"], changed=changed)
+        if changed * 2 <= at["rows"]:
+            return
+        _write_whole(read_current_table(spark, path), f"{path}/{other}")
     else:
-        buckets = rows.count() // BUCKET_ROWS + 1
-        fresh = current_rows(rows, columns, spec=spec).withColumn(BUCKET, bucket_of(spec.keys, buckets))
-        write_table(fresh, path, "parquet", "overwrite", DEFAULT_CODEC, [BUCKET])
-    schema = rows.select(*columns).withColumn(BUCKET, F.lit(0)).schema
-    state.record("followed", merge=merges[0], buckets=buckets, columns=columns, schema=schema.json())
+        create_current_table(rows, f"{path}/{other}", columns, spec=spec)
+    state.record("followed", **known, fold=other, layers=0, rows=_layers(spark, f"{path}/{other}", known["schema"]).count(), changed=0)
+
+
+def _layers(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return read_table(spark, path, "parquet", StructType.fromJson(json.loads(schema)).add(GONE, BooleanType()).add(LAYER, IntegerType()))
 
 
 def read_current_table(spark: SparkSession, path: str) -> DataFrame:
     """The table that :func:`follow_replica` keeps, also if no entity is left in it."""
-    schema = StructType.fromJson(json.loads(ProgressLog(spark, f"{path}/{STATE_DIR}").info("followed")["schema"]))
-    return read_table(spark, path, "parquet", schema).drop(BUCKET)
+    at = ProgressLog(spark, f"{path}/{STATE_DIR}").info("followed")
+    k, columns = at["keys"], [qcol(c) for c in at["columns"]]
+    table = _layers(spark, f"{path}/{at['fold']}", at["schema"])
+    first = table.where(F.col(LAYER) == 0).select(*columns)
+    if not at["layers"]:
+        return first
+    later = table.where(F.col(LAYER).between(1, at["layers"]))
+    newest = later.groupBy(*[qcol(c) for c in k]).agg(F.max_by(F.struct(*columns, GONE), LAYER).alias("_r")).select("_r.*")
+    return rows_without(first, later, k).unionByName(newest.where(~F.col(GONE)).select(*columns))
