@@ -9,11 +9,13 @@ figures before or after a load, never between.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import qcol
 from tidemark.operators.increment import prepare_increment, valid_rows
+from tidemark.operators.lookup import rows_with
 from tidemark.operators.mart import monthly_open_counts
 from tidemark.operators.merge import apply_increments
 from tidemark.plans.merge import merge_statistics
@@ -56,10 +58,15 @@ def prepare(spark: SparkSession, path: str, replica: str, increment: DataFrame,
             spec: Scd2Spec = DEFAULT_SPEC) -> None:
     """Work out how merging ``increment`` will change the figures; the replica doesn't have it yet."""
     history = _narrow(spark, replica, fmt, spec)
-    rows = prepare_increment(valid_rows(increment, spec), history.schema, spec)
-    before = history.join(rows.select(*[qcol(k) for k in spec.keys]).distinct(), list(spec.keys), "left_semi").select(history.columns)
+    rows = prepare_increment(valid_rows(increment, spec), history.schema, spec).persist(StorageLevel.MEMORY_AND_DISK)
+    # Both sets of figures need these versions; the replica is read for them once.
+    before = rows_with(history, rows.select(*[qcol(k) for k in spec.keys]).distinct(), spec.keys).persist(StorageLevel.MEMORY_AND_DISK)
     made = unique_child(path, "difference")
-    _difference(monthly_open_counts(before, spec=spec), monthly_open_counts(apply_increments(before, [rows], spec), spec=spec)).coalesce(1).write.parquet(made)
+    try:
+        _difference(monthly_open_counts(before, spec=spec), monthly_open_counts(apply_increments(before, [rows], spec), spec=spec)).coalesce(1).write.parquet(made)
+    finally:
+        before.unpersist()
+        rows.unpersist()
     _state(spark, path).record("prepared", merge=merge_id, load=load, difference=made)
 
 
