@@ -11,13 +11,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import differs, month_end, qcol
 from tidemark.operators.history import PAYLOAD_COLUMNS
 from tidemark.spec import DEFAULT_SPEC, Scd2Spec
 
+WORD_BITS = 63      # extracts for each bigint of bits; the sign is left out
+
 
 def _single(df: DataFrame, keys: list[str], value_cols: list[str], tag: str) -> DataFrame:
     """Per key: ``_{tag}_n`` is 1 when all its rows are equal and 2 when they
@@ -109,6 +111,11 @@ def increment_from_snapshot(
     return c.where(ok).select(F.explode(arr).alias("_r")).select("_r.*")
 
 
+def _numbers(bits: Column, first: int) -> Column:
+    """The places of the bits that are set, counted from ``first``."""
+    return F.filter(F.sequence(F.lit(first), F.lit(first + WORD_BITS - 1)), lambda n: F.getbit(bits, n - first) == 1)
+
+
 def history_from_extracts(extracts: DataFrame, dates: Sequence, extract_date: str = "extract_date", updated_at: str = "updated_at",
                           spec: Scd2Spec = DEFAULT_SPEC) -> DataFrame:
     """A type-2 history from full extracts alone, for a source that never kept one.
@@ -126,17 +133,28 @@ def history_from_extracts(extracts: DataFrame, dates: Sequence, extract_date: st
     values = [c for c in extracts.columns if c not in (*k, extract_date, updated_at, spec.valid_from, spec.valid_to, *spec.month_columns)]
     on = F.array(*[F.lit(d) for d in dates]).cast("array<date>")
     rows = extracts.dropna(subset=k).select(*[qcol(c) for c in k], F.struct(*[qcol(c) for c in values]).alias("_v"), qcol(updated_at).alias("_u"),
-                                            F.array_position(on, qcol(extract_date).cast("date")).cast("int").alias("_n")).where("_n > 0")
-    # Every window has the same key, so that the rows are shuffled and sorted once.
-    order = Window.partitionBy(*k).orderBy("_n", "_u", "_v")
-    rows = rows.withColumn("_next", F.lead("_n").over(order)).where("_next is null or _next > _n")
-    goes_on = (F.lag("_n").over(order) == F.col("_n") - 1) & F.lag("_v").over(order).eqNullSafe(F.col("_v"))
+                                            (F.array_position(on, qcol(extract_date).cast("date")) - 1).cast("int").alias("_n")).where("_n >= 0")
+    # Equal rows of an entity become one, with a bit for each extract that has them: what is sorted grows with the versions, not with the extracts.
+    words = {f"_b{w}": w for w in range(0, max(1, len(dates)), WORD_BITS)}
+    bit = lambda w: F.when(F.col("_n").between(w, w + WORD_BITS - 1), F.call_function("shiftleft", F.lit(1).cast("long"), F.col("_n") - w))
+    rows = rows.groupBy(*k, "_v", "_u").agg(*[F.coalesce(F.bit_or(bit(w)), F.lit(0)).alias(b) for b, w in words.items()])
+    greater = Window.partitionBy(*k).orderBy(F.desc("_u"), F.desc("_v")).rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumns({f"{b}_taken": F.coalesce(F.bit_or(b).over(greater), F.lit(0)) for b in words})
+    at = [_numbers(F.col(b).bitwiseAND(F.bitwise_not(f"{b}_taken")), w) for b, w in words.items()]
+    rows = rows.select(*[qcol(c) for c in k], "_v", "_u", F.concat(*at).alias("_at"))
+    begins = F.filter("_at", lambda n, i: ~F.get("_at", i - 1).eqNullSafe(n - 1))
+    ends = F.filter("_at", lambda n, i: ~F.get("_at", i + 1).eqNullSafe(n + 1))
+    rows = rows.select(*[qcol(c) for c in k], "_v", "_u", F.explode(F.arrays_zip(begins.alias("first"), ends.alias("last"))).alias("_span"))
+    # Rows that differ in updated_at alone go on as one version.
+    rows = rows.select(*[qcol(c) for c in k], "_v", "_u", F.col("_span.first").alias("_first"), F.col("_span.last").alias("_end"))
+    order = Window.partitionBy(*k).orderBy("_first")
+    goes_on = (F.lag("_end").over(order) == F.col("_first") - 1) & F.lag("_v").over(order).eqNullSafe(F.col("_v"))
     rows = rows.withColumn("_new", ~F.coalesce(goes_on, F.lit(False)))
-    start = F.max(F.when(F.col("_new"), F.col("_n"))).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    start = F.max(F.when(F.col("_new"), F.col("_first"))).over(order.rowsBetween(Window.unboundedPreceding, 0))
     last = F.coalesce(F.lead("_new").over(order), F.lit(True))
     runs = rows.withColumns({"_start": start, "_last": last}).where("_last")
-    begin = F.get(on, F.col("_start") - 1)
-    end = F.coalesce(F.date_sub(F.get(on, F.col("_n")), 1), F.lit(spec.open_end))
+    begin = F.get(on, F.col("_start"))
+    end = F.coalesce(F.date_sub(F.get(on, F.col("_end") + 1), 1), F.lit(spec.open_end))
     made = {updated_at: F.col("_u"), spec.valid_from: begin, spec.valid_to: end, spec.from_month: month_end(begin), spec.to_month: month_end(end)}
     kept = [c for c in extracts.columns if c in (*k, *values, updated_at)]
     return runs.select(*[qcol(c) if c in k else made.get(c, F.col("_v").getField(c)).alias(c) for c in kept],
