@@ -6,11 +6,13 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.sql import DataFrameWriter
+
 from tidemark.operators import merge
 from tidemark.operators.increment import closing_keys, prepare_increment, valid_rows
 from tidemark.plans.load import initial_load
 from tidemark.plans.merge import merge_dynamic
-from tidemark.sources.tables import open_partition_dirs, read_partitions, read_table
+from tidemark.sources.tables import open_partition_dirs, read_partitions, read_table, write_table
 
 from .test_merge_jobs import INCR_SCHEMA, OPEN, SCHEMA, me
 
@@ -77,3 +79,14 @@ def test_job_count_does_not_grow_with_touched_months(spark, scratch):
         counts.append(_jobs_for(spark, lambda: merge_dynamic(spark, path, inc, "parquet")))
     # Plan shapes may add a job or two; a per-month loop would add six.
     assert counts[1] - counts[0] < 6
+
+
+def test_writes_take_partitions_as_they_come_and_keep_the_session_as_it_was(spark, scratch, monkeypatch):
+    setting, seen, save = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.save
+    monkeypatch.setattr(DataFrameWriter, "save", lambda self, *a, **b: (seen.append(int(spark.conf.get(setting))), save(self, *a, **b)))
+    before, path = spark.conf.get(setting), f"{scratch}/several-{uuid.uuid4().hex}"
+    rows = spark.range(0, 900, 1, 1).selectExpr("id", "id % 90 as p")      # more partitions than files may be open
+    write_table(rows, path, partition_cols=["p"], cluster=False)
+    assert seen[0] > 1 and spark.conf.get(setting) == before
+    written = spark.read.parquet(path)
+    assert len(written.inputFiles()) == 90 and written.where("id % 90 = p").count() == 900
