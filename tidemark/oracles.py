@@ -437,7 +437,7 @@ SELECT COALESCE(r.eff_to_month, a.eff_to_month) AS eff_to_month, COALESCE(r.eff_
 FROM r FULL JOIN a ON r.eff_to_month = a.eff_to_month AND r.eff_from_month = a.eff_from_month
 """
 
-LOAD_STATISTICS = f"""
+ARRIVED_ROWS_BY_LOAD = f"""
 SELECT load_id, count(*) AS rows,
        count(*) FILTER (WHERE NOT (({VALID}) IS TRUE)) AS invalid_rows,
        count(*) FILTER (WHERE ({VALID}) IS TRUE AND eff_to_dt <> {OPEN}) AS closing_rows,
@@ -552,5 +552,5 @@ ORACLE_SQL: dict[str, str] = {
     "heavy_parties": HEAVY_PARTIES,
     "party_holdings_history": HOLDINGS_OVER_TIME,
     "refresh_monthly_mart": FIGURES_CHANGED_BY_LOAD,
-    "load_monitor": LOAD_STATISTICS,
+    "load_monitor": ARRIVED_ROWS_BY_LOAD,
 }
