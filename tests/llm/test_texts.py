@@ -78,6 +78,13 @@ def test_repeated_passages(docs, monkeypatch, crowded):
     assert {r[0]: tuple(r[1:]) for r in substring_index.without_repeated_passages(docs).collect()} == expected
 
 
+def test_texts_without_repeated_passages_are_not_joined(docs):
+    plan = substring_index.without_repeated_passages(docs)._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "Union":
+        plan = plan.children().apply(0)
+    assert ["Join" in plan.children().apply(i).toString() for i in range(2)] == [False, True]
+
+
 def test_matching_statistics():
     rng = np.random.default_rng(4)
     texts = [rng.integers(1, 4, rng.integers(1, 9)).tolist() for _ in range(150)]

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.arrays import Hasher, cut_runs, part_hashes, slices, window_runs, words
-from tidemark.llm.key_filter import build_filter, may_contain
+from tidemark.llm.key_filter import build_filter, may_contain, sift
 from tidemark.llm.tables import keep, table
 
 PASSAGE = 13
@@ -214,7 +214,7 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     kind = docs.schema[id_col].dataType.simpleString()
     spans = repeated_passages(docs, id_col, text_col).groupBy("id").agg(
         F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("spans"))
-    # Kept first: the texts move only once the work on stretches is over, and not at all if the list is short.
+    # Kept first: texts move only once the work on stretches is over, and only those that may lose words.
     spans = keep(spans.select("id", "spans.start", "spans.stop"), "spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -249,7 +249,10 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                      pa.array(total - np.bincount(text, minlength=count)), kept], [id_col, "n_words", "n_removed", "kept"])
 
     texts = docs.select(F.col(id_col), F.col(text_col).alias("text"), F.col(id_col).cast("long").alias("id"))
-    return texts.join(spans, "id", "left").select(id_col, "text", "start", "stop").mapInArrow(
+    whole, others = sift(texts, "id", spans)
+    none = F.lit(None).cast("array<bigint>")
+    texts = whole.withColumns({"start": none, "stop": none}).unionByName(others.join(spans, "id", "left"))
+    return texts.select(id_col, "text", "start", "stop").mapInArrow(
         cut, f"`{id_col}` {kind}, n_words long, n_removed long, kept string")
 
 
