@@ -90,3 +90,13 @@ def test_writes_take_partitions_as_they_come_and_keep_the_session_as_it_was(spar
     assert seen[0] > 1 and spark.conf.get(setting) == before
     written = spark.read.parquet(path)
     assert len(written.inputFiles()) == 90 and written.where("id % 90 = p").count() == 900
+
+
+def test_stored_files_are_dealt_to_several_tasks_for_each_core(spark, scratch):
+    setting, path = "spark.sql.files.minPartitionNum", f"{scratch}/dealt-{uuid.uuid4().hex}"
+    cores, before = spark.sparkContext.defaultParallelism, spark.conf.get(setting, None)
+    spark.range(0, 12 * cores, 1, 6 * cores).write.parquet(f"{path}/stored")
+    write_table(spark.read.parquet(f"{path}/stored"), f"{path}/again", cluster=False)
+    again = spark.read.parquet(f"{path}/again")
+    assert len(again.inputFiles()) >= 2 * cores and again.count() == 12 * cores      # one file for each task
+    assert spark.conf.get(setting, None) == before
