@@ -11,10 +11,11 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.llm import (decontamination, fingerprints, language_id, mixing, sharding, simhash_dedup, substring_index,
+from tidemark.llm import (arrays, decontamination, fingerprints, language_id, mixing, sharding, simhash_dedup, substring_index,
                           suffix_dedup, url_filter, warc)
 from tidemark.llm.components import connected_components
 from tidemark.sources.scratch import new_dir
@@ -23,6 +24,11 @@ SCHEMA = "doc_id long, text string, lang string, source string, key string, id l
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
+def suffix_texts(run):
+    """The suffixes of a front-coded run."""
+    return [m[3] for m in suffix_dedup.merge_runs([(run["shared"][0].as_py(), run["rest"][0].as_py())])]
+
+
 def sentence(rng, n):
     return " ".join("".join(rng.choice("abcdefghik") for _ in range(rng.randint(2, 7))) for _ in range(n))
 
@@ -106,6 +112,17 @@ def test_merging_runs_gives_the_order_and_the_shared_prefixes():
     assert [m[2] for m in merged[1:]] == [suffix_dedup.shared_prefix(a, b) for a, b in zip(texts, texts[1:])]
 
 
+def test_strings_are_compared_once_where_a_part_repeats():
+    content = b"word " * 70
+    key = arrays.part_hashes(np.frombuffer(content[:200], np.uint8), suffix_dedup.PART).min()
+    stretch = pa.RecordBatch.from_pydict({"key": [int(key.view(np.int64))], "digest": [b"digest"], "content": [content]})
+    strings = 0
+    for run in suffix_dedup._sorted_runs(1)(iter([stretch])):
+        for text, before in zip(suffix_texts(run), run["before"][0].as_py()):
+            strings += len(before) + len(text) - suffix_dedup.LENGTH + 1
+    assert strings == len(content) - suffix_dedup.LENGTH + 1
+
+
 def test_near_duplicates_keep_one_of_each_group(docs):
     groups = {r[0]: r[2] for r in simhash_dedup.near_duplicates(docs).collect()}
     assert [groups[i] for i in range(20, 24)] == [0, 1, 2, 3]
